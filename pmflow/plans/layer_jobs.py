@@ -160,13 +160,6 @@ def dashboard_leaderboard(spark: SparkSession, root: str, threshold: str = "WHO"
     return D.dashboard_leaderboard(C.board_of(spark, root), threshold, n, ids)
 
 
-def gold_layer_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze, silver and gold row counts in one job (helper of the layer check)."""
-    b = C.bronze(spark, root)
-    s = refine.silver(b)
-    g = windows.gold_windows(s)
-    return (
-        b.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("bronze").alias("layer"), "rows")
-        .unionByName(s.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("silver").alias("layer"), "rows"))
-        .unionByName(g.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("gold").alias("layer"), "rows"))
-    )
+def exceedance_leaderboard(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Which locations exceeded the WHO limit on the most days in the last ``days`` days of data."""
+    return C.board_of(spark, root, days)

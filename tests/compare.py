@@ -47,11 +47,11 @@ def _key(row: tuple) -> tuple:
     out = []
     for v in row:
         if isinstance(v, float):
-            out.append((1, "NaN" if math.isnan(v) else round(v, 4)))
+            out.append((1, 1, 0.0) if math.isnan(v) else (1, 0, round(v, 4)))
         elif v is None:
-            out.append((0, ""))
+            out.append((0, 0, 0.0))
         else:
-            out.append((2, str(v)))
+            out.append((2, 0, str(v)))
     return tuple(out)
 
 
