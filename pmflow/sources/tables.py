@@ -33,11 +33,13 @@ def write_layer(
     """Write a layer as Parquet.
 
     ``mode='overwrite'`` replaces the whole layer unless ``dynamic`` is set, in
-    which case only the partitions present in ``df`` are replaced. Each task
-    sorts its rows by the partition columns, so it keeps one file open at a
-    time; no shuffle is added, so a busy date is still written by many tasks.
+    which case only the partitions present in ``df`` are replaced.
+
+    Rows are rebalanced on the partition columns first: adaptive execution
+    packs small dates into few tasks (few files per date) and splits a date
+    too large for one task over several, so a hot day does not stall the write.
     """
-    writer_df = df.sortWithinPartitions(*partition_by) if partition_by else df
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.mode(mode).option("compression", "snappy")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
