@@ -24,7 +24,7 @@ VALID_CTE = """valid AS (
 
 SILVER_ORDER = """ingested_at_ts DESC NULLS LAST, sensor_id ASC NULLS FIRST, value ASC NULLS FIRST,
   lat ASC NULLS FIRST, lon ASC NULLS FIRST, parameter_id ASC NULLS FIRST, ts ASC NULLS FIRST,
-  ingested_at ASC NULLS FIRST, source ASC NULLS FIRST"""
+  ingested_at ASC NULLS FIRST, source ASC NULLS FIRST, event_date ASC NULLS FIRST"""
 
 RANKED_CTE = f"""ranked AS (
   SELECT *, row_number() OVER (PARTITION BY location_id, ts_ts ORDER BY {SILVER_ORDER}) AS rn
