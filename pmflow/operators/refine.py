@@ -142,8 +142,25 @@ def silver_rejects(bronze: DataFrame) -> DataFrame:
     losing = ranked.withColumn(
         "_lost", F.when(F.col("_rank") == 1, F.col("_copies") - 1).otherwise(F.col("_copies"))
     ).where(F.col("_lost") > 0)
-    superseded = losing.select(
-        *schemas.BRONZE_FIELDS,
-        F.explode(F.array_repeat(F.lit("superseded"), F.col("_lost").cast("int"))).alias("reason"),
+    return invalid.select(*schemas.BRONZE_FIELDS, "reason").unionByName(
+        expand_copies(losing, "_lost").withColumn("reason", F.lit("superseded"))
     )
-    return invalid.select(*schemas.BRONZE_FIELDS, "reason").unionByName(superseded)
+
+
+COPY_CHUNK = 10_000
+
+
+def expand_copies(df: DataFrame, count_col: str, chunk: int = COPY_CHUNK) -> DataFrame:
+    """Repeat each row ``count_col`` times, in bounded pieces.
+
+    A row first becomes one row per chunk of at most ``chunk`` copies; the
+    chunks are spread over tasks and only then expanded, so a group of copies
+    as large as a third of the input neither builds one huge array nor lands
+    in one task.
+    """
+    n = F.col(count_col)
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("long"))))
+    sized = chunks.withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
+    spread = sized.repartition(*SILVER_KEY, "_chunk")
+    copies = spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_size").cast("int"))))
+    return copies.select(*schemas.BRONZE_FIELDS)

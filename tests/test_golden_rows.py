@@ -138,3 +138,19 @@ def test_kpis_on_the_map(silver, base):
 def test_snapshot_is_oldest_first(gold):
     snap = X.snapshot(gold, 3).collect()
     assert [(r.location_id, r.window_start) for r in snap] == [(1, at(3, 2, 12)), (2, at(3, 3, 11)), (1, at(3, 3, 12))]
+
+
+def test_copies_expand_in_chunks(spark, bronze):
+    counted = bronze.limit(3).withColumn("n", F.lit(7) * F.monotonically_increasing_id() % 5 + F.lit(1))
+    want = sum(r.n for r in counted.collect())
+    got = refine.expand_copies(counted, "n", chunk=2)
+    assert got.count() == want
+    assert got.columns == list(golden.schemas.BRONZE_FIELDS)
+
+
+def test_identical_copies_are_superseded_but_one(spark, bronze):
+    one = bronze.where("value = 20.0")
+    many = one.unionByName(one).unionByName(one).unionByName(one)
+    assert refine.silver(many).count() == 1
+    rejects = refine.silver_rejects(many).collect()
+    assert len(rejects) == 3 and {r.reason for r in rejects} == {"superseded"}
