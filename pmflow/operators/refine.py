@@ -2,10 +2,10 @@
 
 Deduplication keeps, per key, the row that comes first in a total order: the
 newest ingestion time first (a null ingestion time loses), then the smallest
-value of each tie column, nulls first. It is computed as a ``min`` over a
-struct of the order columns, so Spark combines rows on the map side before the
-shuffle: a key that is delivered millions of times (or a hot location) never
-reaches one task whole.
+value of each tie column, nulls first. It is a ``row_number() = 1`` window,
+which Spark plans as a group limit on both sides of the shuffle: a key that is
+delivered millions of times (or a hot location) is cut to one row per task
+before it moves, so it never reaches one task whole.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from pmflow.functions import schemas
-from pmflow.functions.columns import is_valid_reading, micros, parse_instant, utc_date
+from pmflow.functions.columns import is_valid_reading, parse_instant, utc_date
 
 # Tie order after the ingestion time, for the default (location, time) key.
 SILVER_TIE_ORDER = ("sensor_id", "value", "lat", "lon", "parameter_id", "ts", "ingested_at", "source")
@@ -27,8 +27,6 @@ SILVER_KEY = ("location_id", "ts_ts")
 SENSOR_KEY = ("location_id", "sensor_id", "parameter_id", "ts_ts")
 SENSOR_TIE_ORDER = ("value", "lat", "lon", "ts", "ingested_at", "source")
 
-_LONG_MAX = 9223372036854775807
-
 REJECT_REASONS = ("missing_coordinates", "bad_time", "out_of_range", "superseded")
 
 
@@ -60,13 +58,12 @@ def valid_readings(bronze: DataFrame) -> DataFrame:
     return bronze.where(is_valid_reading())
 
 
-def _order_struct(tie_order: Sequence[str], extra: Sequence[str]) -> Column:
-    """Struct whose ascending order is the deduplication order."""
-    newest_first = F.coalesce(-micros("ingested_at_ts"), F.lit(_LONG_MAX))
-    return F.struct(
-        newest_first.alias("_newest_first"),
-        *[F.col(c) for c in tie_order],
-        *[F.col(c) for c in extra],
+def dedup_order(tie_order: Sequence[str], extra: Sequence[str] = ()) -> list[Column]:
+    """Newest ingestion first (null last), then each tie column ascending, nulls first."""
+    return (
+        [F.desc_nulls_last("ingested_at_ts")]
+        + [F.asc_nulls_first(c) for c in tie_order]
+        + [F.asc_nulls_first(c) for c in extra]
     )
 
 
@@ -78,14 +75,13 @@ def dedupe_latest(
 ) -> DataFrame:
     """One row per ``keys``: the last-ingested delivery, ties by ``tie_order``.
 
-    ``carry`` names extra columns to keep (they break remaining ties last).
-    Null key parts form their own groups.
+    ``carry`` names extra columns that break any remaining tie, last. Null key
+    parts form their own groups. Spark turns the ``row_number() = 1`` filter
+    into a group limit applied on both sides of the shuffle, so repeated
+    deliveries and hot keys shrink to one row per task before they move.
     """
-    rest = [c for c in schemas.BRONZE_FIELDS if c not in keys and c not in tie_order and c != "event_date"]
-    extra = list(rest) + [c for c in carry if c not in rest]
-    best = F.min(_order_struct(tie_order, extra)).alias("_best")
-    picked = df.groupBy(*keys).agg(best)
-    return picked.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in list(tie_order) + extra])
+    w = Window.partitionBy(*keys).orderBy(*dedup_order(tie_order, carry))
+    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
 def _silver_columns(df: DataFrame) -> DataFrame:
@@ -134,10 +130,7 @@ def silver_rejects(bronze: DataFrame) -> DataFrame:
         .groupBy(*schemas.BRONZE_FIELDS)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
-    order = [F.desc_nulls_last("ingested_at_ts")] + [F.asc_nulls_first(c) for c in SILVER_TIE_ORDER] + [
-        F.asc_nulls_first("event_date")
-    ]
-    w = Window.partitionBy(*SILVER_KEY).orderBy(*order)
+    w = Window.partitionBy(*SILVER_KEY).orderBy(*dedup_order(SILVER_TIE_ORDER, ["event_date"]))
     ranked = variants.withColumn("_rank", F.row_number().over(w))
     losing = ranked.withColumn(
         "_lost", F.when(F.col("_rank") == 1, F.col("_copies") - 1).otherwise(F.col("_copies"))

@@ -15,6 +15,7 @@ from pmflow.functions.columns import EXPORT_TIMESTAMP_FORMAT
 from pmflow.operators import exports as X
 from pmflow.operators import refine, windows
 from pmflow.sources import exports as csv
+from pmflow.sources.storage import work_dir
 from pmflow.sources.tables import read_table, write_layer
 
 READINGS = "sensor_readings"
@@ -44,8 +45,27 @@ def gold_of(spark: SparkSession, root: str, width: str = windows.DEFAULT_WIDTH)
     return windows.gold_windows(silver_of(spark, root), width)
 
 
+def stored_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Silver written once for this job below the checkpoint folder, read back.
+
+    Jobs that use silver more than once (positions and gold) read this copy
+    instead of deduplicating bronze again.
+    """
+    return write_read_layer(silver_of(spark, root), work_dir(spark, "silver"), schemas.BRONZE_FIELDS, ())
+
+
+def stored_gold(spark: SparkSession, root: str, silver: DataFrame | None = None) -> DataFrame:
+    """Gold written once for this job below the checkpoint folder, read back.
+
+    Every lookback anchor (the newest window) is a scalar subquery; over the
+    stored copy it is a scan of gold, not a second run of the refine chain.
+    """
+    gold = windows.gold_windows(silver if silver is not None else silver_of(spark, root))
+    return write_read_layer(gold, work_dir(spark, "gold"), schemas.GOLD_FIELDS, ())
+
+
 def base_of(spark: SparkSession, root: str, lookback_days: int = 365) -> DataFrame:
-    return X.dashboard_base(gold_of(spark, root), lookback_days)
+    return X.dashboard_base(stored_gold(spark, root), lookback_days)
 
 
 def daily_of(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +78,9 @@ def board_of(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
 
 
 def map_of(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
-    return X.latest_map(silver_of(spark, root), base_of(spark, root), hours)
+    silver = stored_silver(spark, root)
+    base = X.dashboard_base(stored_gold(spark, root, silver))
+    return X.latest_map(silver, base, hours)
 
 
 def series_of(spark: SparkSession, root: str, n: int = 12) -> DataFrame:
@@ -68,7 +90,11 @@ def series_of(spark: SparkSession, root: str, n: int = 12) -> DataFrame:
 def write_read_layer(
     df: DataFrame, path: str, schema_fields: tuple[str, ...], partition_by: tuple[str, ...] = ("event_date",)
 ) -> DataFrame:
-    """Overwrite a Parquet layer and return it read back with its column order."""
+    """Overwrite a Parquet layer and return it read back with its column order.
+
+    Reading the written copy cuts the lineage: later steps and retries start
+    from these files, not from the landed tables.
+    """
     spark = df.sparkSession
     write_layer(df, path, "overwrite", partition_by)
     return spark.read.schema(df.schema).parquet(path).select(*schema_fields)

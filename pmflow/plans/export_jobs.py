@@ -82,9 +82,13 @@ def write_dashboard_exports(spark: SparkSession, silver: DataFrame, gold: DataFr
 
 
 def stored_silver(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Refine bronze into a stored silver layer below ``out`` and read it back."""
+    """Refine bronze into silver stored below ``out`` for this run, and read it back.
+
+    It only feeds this run's later steps, which read all of it, so it is stored
+    without date partitions.
+    """
     silver = C.silver_of(spark, root)
-    return C.write_read_layer(silver, f"{out}/_silver", schemas.BRONZE_FIELDS)
+    return C.write_read_layer(silver, f"{out}/_silver", schemas.BRONZE_FIELDS, partition_by=())
 
 
 def dashboard_exports(spark: SparkSession, root: str) -> DataFrame:

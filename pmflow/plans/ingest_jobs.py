@@ -42,7 +42,9 @@ def message_parse_errors(spark: SparkSession, root: str) -> DataFrame:
 def topic_to_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """From raw topic records to the 30-day exceedance leaderboard."""
     bronze = bronze_from_topic(topic_records(spark, root))
-    base = X.dashboard_base(windows.gold_windows(refine.silver(bronze)))
+    gold = windows.gold_windows(refine.silver(bronze))
+    stored = C.write_read_layer(gold, work_dir(spark, "topic-gold"), schemas.GOLD_FIELDS, ())
+    base = X.dashboard_base(stored)
     return X.exceedance_leaderboard(X.daily_export(base), base)
 
 

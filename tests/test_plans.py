@@ -42,13 +42,17 @@ def test_no_python_and_no_cross_join(spark, root, job):
 def test_silver_filters_reach_the_scan_and_combine_before_shuffle(spark, root):
     text = plan(C.silver_of(spark, root))
     assert "PushedFilters: [IsNotNull(lat), IsNotNull(lon), IsNotNull(ts_ts)" in text
-    assert "partial_min" in text
+    limits = [line for line in text.splitlines() if "WindowGroupLimit" in line]
+    assert any(line.rstrip().endswith("Partial") for line in limits)
+    assert any(line.rstrip().endswith("Final") for line in limits)
 
 
 def test_gold_aggregates_partially(spark, root):
     text = plan(C.gold_of(spark, root))
     assert "partial_avg" in text and "partial_count" in text
-    assert "EqualTo(parameter_id,2)" in text
+    # The pollutant filter must stay above deduplication: co-located pollutants
+    # displace each other before PM2.5 is chosen, so it cannot reach the scan.
+    assert "EqualTo(parameter_id,2)" not in text
 
 
 def test_reports_read_only_the_columns_they_use(spark, root):
