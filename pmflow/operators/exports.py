@@ -29,15 +29,26 @@ def newest(df: DataFrame, c: str = "window_start") -> F.Column:
     return df.select(F.max(c)).scalar()
 
 
+def trailing(df: DataFrame, span: F.Column, c: str = "window_start", by_date: bool = False) -> DataFrame:
+    """Rows at or after the table-wide newest ``c`` minus ``span``.
+
+    With ``by_date`` the bound is the UTC date of the newest value minus
+    ``span`` (a number of days), compared with the ``date`` column.
+    """
+    anchor = newest(df, c)
+    if by_date:
+        return df.where(F.col("date") >= F.date_sub(utc_date(anchor), span))
+    return df.where(F.col(c) >= anchor - span)
+
+
 def dashboard_base(gold: DataFrame, lookback_days: int = 365) -> DataFrame:
     """Gold windows of the last ``lookback_days`` days of data with plausible means.
 
     The anchor is taken over all of gold before the 0..500 filter; windows above
     500 are dropped, not clipped. Adds ``date``, ``hour`` and ``dow``.
     """
-    anchor = newest(gold)
-    since = anchor - F.make_dt_interval(F.lit(lookback_days))
-    kept = gold.where((F.col("window_start") >= since) & in_range("pm25_avg", WINDOW_MEAN_RANGE))
+    recent = trailing(gold, F.make_dt_interval(F.lit(lookback_days)))
+    kept = recent.where(in_range("pm25_avg", WINDOW_MEAN_RANGE))
     return kept.select(
         "location_id",
         "window_start",
@@ -118,9 +129,7 @@ def median_24h(base: DataFrame, hours: int = 24) -> DataFrame:
     The bound is inclusive, so at 15-minute width a group holds at most
     ``4 * hours + 1`` values; the exact median is cheap at that size.
     """
-    anchor = newest(base)
-    since = anchor - F.make_dt_interval(F.lit(0), F.lit(hours))
-    recent = located(base).where(F.col("window_start") >= since)
+    recent = located(trailing(base, F.make_dt_interval(F.lit(0), F.lit(hours))))
     return recent.groupBy("location_id").agg(
         F.median("pm25_avg").alias("pm25_avg"), F.max("window_start").alias("latest_window")
     )

@@ -53,6 +53,29 @@ def add_event_time(df: DataFrame) -> DataFrame:
     ).withColumn("event_date", utc_date("ts_ts"))
 
 
+def resolve_event_time(df: DataFrame) -> DataFrame:
+    """Use ``ts_ts`` when the layer has it, else parse it from ``ts``.
+
+    A test of the schema, made once when the plan is built, not a per-row fallback.
+    """
+    if "ts_ts" in df.columns:
+        return df
+    return df.withColumn("ts_ts", parse_instant("ts"))
+
+
+def require_complete(df: DataFrame, cols: Sequence[str] = ("lat", "lon", "ts_ts")) -> DataFrame:
+    """Drop rows with a null in any of ``cols``."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def only_parameter(df: DataFrame, parameter_id: int) -> DataFrame:
+    """Keep one pollutant; rows with a null pollutant id fall out."""
+    return df.where(F.col("parameter_id") == parameter_id)
+
+
 def valid_readings(bronze: DataFrame) -> DataFrame:
     """Rows silver may keep: coordinates and time present, value in [0, 1000]."""
     return bronze.where(is_valid_reading())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pmflow.functions.columns import PM25, is_valid_reading, utc_date
+from pmflow.operators.refine import only_parameter, resolve_event_time
 
 DEFAULT_WIDTH = "15 minutes"
 
@@ -28,9 +29,9 @@ def gold_windows(
     window start). With ``parameter_id=None`` every silver row counts,
     pollutants mixed, and ``event_date`` is left out.
     """
-    rows = silver
+    rows = resolve_event_time(silver)
     if parameter_id is not None:
-        rows = rows.where((F.col("parameter_id") == parameter_id) & is_valid_reading())
+        rows = only_parameter(rows, parameter_id).where(is_valid_reading())
     agg = rows.groupBy("location_id", F.window("ts_ts", width).alias("w")).agg(
         F.avg("value").alias("pm25_avg"), F.count(F.lit(1)).alias("samples")
     )

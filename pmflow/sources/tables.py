@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,20 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@contextmanager
+def spread_over_cores(spark: SparkSession) -> Iterator[None]:
+    """While writing, let adaptive execution size rebalanced partitions by core
+    count rather than by its 1 MB floor, so a small date-partitioned write still
+    uses every core (each task writes one file per date it holds)."""
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1b")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def write_layer(
     df: DataFrame,
     path: str,
@@ -45,4 +60,7 @@ def write_layer(
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        with spread_over_cores(df.sparkSession):
+            writer.parquet(path)
+    else:
+        writer.parquet(path)
