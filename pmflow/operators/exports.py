@@ -29,16 +29,25 @@ def newest(df: DataFrame, c: str = "window_start") -> F.Column:
     return df.select(F.max(c)).scalar()
 
 
-def trailing(df: DataFrame, span: F.Column, c: str = "window_start", by_date: bool = False) -> DataFrame:
+def trailing(
+    df: DataFrame, span: F.Column, c: str = "window_start", by_date: bool = False, partition_date: str | None = None
+) -> DataFrame:
     """Rows at or after the table-wide newest ``c`` minus ``span``.
 
     With ``by_date`` the bound is the UTC date of the newest value minus
-    ``span`` (a number of days), compared with the ``date`` column.
+    ``span`` (a number of days), compared with the ``date`` column. With
+    ``partition_date`` naming a date column derived from ``c`` (a layer's
+    partition column), the same bound is also applied to it, so a stored,
+    date-partitioned layer skips the partitions before the bound.
     """
     anchor = newest(df, c)
     if by_date:
         return df.where(F.col("date") >= F.date_sub(utc_date(anchor), span))
-    return df.where(F.col(c) >= anchor - span)
+    since = anchor - span
+    kept = df.where(F.col(c) >= since)
+    if partition_date is not None and partition_date in df.columns:
+        kept = kept.where(F.col(partition_date) >= utc_date(since))
+    return kept
 
 
 def dashboard_base(gold: DataFrame, lookback_days: int = 365) -> DataFrame:
@@ -47,7 +56,7 @@ def dashboard_base(gold: DataFrame, lookback_days: int = 365) -> DataFrame:
     The anchor is taken over all of gold before the 0..500 filter; windows above
     500 are dropped, not clipped. Adds ``date``, ``hour`` and ``dow``.
     """
-    recent = trailing(gold, F.make_dt_interval(F.lit(lookback_days)))
+    recent = trailing(gold, F.make_dt_interval(F.lit(lookback_days)), partition_date="event_date")
     kept = recent.where(in_range("pm25_avg", WINDOW_MEAN_RANGE))
     return kept.select(
         "location_id",
@@ -64,10 +73,14 @@ def located(df: DataFrame) -> DataFrame:
     return df.where(F.col("location_id").isNotNull())
 
 
+def location_counts(base: DataFrame) -> DataFrame:
+    """Windows (not readings) per located location."""
+    return located(base).groupBy("location_id").agg(F.count(F.lit(1)).alias("windows"))
+
+
 def top_locations(base: DataFrame, n: int = 12) -> DataFrame:
     """The ``n`` locations with the most windows, ties by smaller id."""
-    counts = located(base).groupBy("location_id").agg(F.count(F.lit(1)).alias("windows"))
-    return counts.orderBy(F.desc("windows"), F.asc("location_id")).limit(n)
+    return location_counts(base).orderBy(F.desc("windows"), F.asc("location_id")).limit(n)
 
 
 def timeseries(base: DataFrame, n: int = 12) -> DataFrame:

@@ -113,8 +113,10 @@ def message_parse_errors(records: DataFrame) -> DataFrame:
 
     The payload is parsed with every field read as text plus a corrupt-record
     column: syntax errors, arrays, bare literals and truncated text set that
-    column, while empty text parses to nothing at all. Mistyped, missing or
-    extra keys inside an object are not errors.
+    column, while empty text parses to nothing at all. A payload must also
+    start with ``{`` and end with ``}`` apart from whitespace, which catches an
+    object followed by trailing text. Mistyped, missing or extra keys inside an
+    object are not errors.
     """
     text_schema = schemas.T.StructType(
         [schemas.T.StructField(f, schemas.T.StringType()) for f in schemas.WIRE_FIELDS]
@@ -125,5 +127,6 @@ def message_parse_errors(records: DataFrame) -> DataFrame:
     checked = records.select(
         "kafka_partition", "kafka_offset", "kafka_ts", payload.alias("payload"), parsed.alias("p")
     )
-    bad = F.col("payload").isNull() | F.col("p").isNull() | F.col("p._corrupt").isNotNull()
+    framed = F.col("payload").rlike(r"^\s*\{[\s\S]*\}\s*$")
+    bad = F.col("payload").isNull() | F.col("p").isNull() | F.col("p._corrupt").isNotNull() | ~framed
     return checked.where(bad).select("kafka_partition", "kafka_offset", "kafka_ts", "payload")
