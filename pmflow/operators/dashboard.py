@@ -73,6 +73,12 @@ def network_average(series: DataFrame) -> DataFrame:
     return series.groupBy("window_start").agg(F.avg("pm25_avg").alias("pm25_mean"))
 
 
+def check_trend_width(k: int) -> None:
+    """A trend frame spans 1 to 32 windows; anything else is rejected."""
+    if not isinstance(k, int) or isinstance(k, bool) or not MIN_TREND_WINDOWS <= k <= MAX_TREND_WINDOWS:
+        raise ValueError(f"k must be an integer from {MIN_TREND_WINDOWS} to {MAX_TREND_WINDOWS}, got {k!r}")
+
+
 def rolling_trend(network: DataFrame, k: int = 8) -> DataFrame:
     """Mean of the current and previous ``k - 1`` rows of the network series.
 
@@ -80,12 +86,25 @@ def rolling_trend(network: DataFrame, k: int = 8) -> DataFrame:
     frames. The input holds one row per window start (at most 35,040 a year at
     15-minute width, whatever the data volume), so one ordered frame suffices.
     """
-    if not isinstance(k, int) or isinstance(k, bool) or not MIN_TREND_WINDOWS <= k <= MAX_TREND_WINDOWS:
-        raise ValueError(f"k must be an integer from {MIN_TREND_WINDOWS} to {MAX_TREND_WINDOWS}, got {k!r}")
+    check_trend_width(k)
     frame = Window.orderBy("window_start").rowsBetween(1 - k, Window.currentRow)
     return network.select("window_start", "pm25_mean", F.avg("pm25_mean").over(frame).alias("trend"))
 
 
+def location_trend(series: DataFrame, k: int = 8) -> DataFrame:
+    """Per location, the mean of its current and previous ``k - 1`` windows present.
+
+    The frame counts rows, like :func:`rolling_trend`, but each location is its
+    own window partition, so the work spreads over locations; one location holds
+    at most one row per window of the lookback.
+    """
+    check_trend_width(k)
+    frame = Window.partitionBy("location_id").orderBy("window_start").rowsBetween(1 - k, Window.currentRow)
+    return series.where(F.col("location_id").isNotNull()).select(
+        "location_id", "window_start", "pm25_avg", F.avg("pm25_avg").over(frame).alias("trend")
+    )
+
+
 def dashboard_leaderboard(
     board: DataFrame,
     threshold: str = "WHO",

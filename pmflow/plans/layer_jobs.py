@@ -155,6 +155,11 @@ def rolling_trend(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     return D.rolling_trend(D.network_average(C.series_of(spark, root)), k)
 
 
+def location_trend(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Per-location rolling mean of 15-minute window means over ``k`` windows present."""
+    return D.location_trend(C.base_of(spark, root), k)
+
+
 def dashboard_leaderboard(spark: SparkSession, root: str, threshold: str = "WHO", n: int = 25, ids=None) -> DataFrame:
     """The most polluted listed locations by 30-day mean, with exceedance days."""
     return D.dashboard_leaderboard(C.board_of(spark, root), threshold, n, ids)

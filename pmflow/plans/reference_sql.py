@@ -333,3 +333,11 @@ UNION ALL SELECT 'daily', count(*) FROM daily
 UNION ALL SELECT 'latest_map', count(*) FROM map
 UNION ALL SELECT 'exceedance_30d', count(*) FROM board""",
 )
+
+LOCATION_TREND_SQL = with_steps(
+    *_TO_BASE,
+    select="""SELECT location_id, window_start, pm25_avg,
+       avg(pm25_avg) OVER (PARTITION BY location_id ORDER BY window_start
+                           ROWS BETWEEN 7 PRECEDING AND CURRENT ROW) AS trend
+FROM base WHERE location_id IS NOT NULL""",
+)

@@ -15,13 +15,20 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local one only if unset."""
+    """The session's checkpoint folder.
+
+    A local session without one gets a fresh local folder; on a cluster the
+    folder must be configured, because executors cannot share a folder that
+    exists only on the machine running the application.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage before running pmflow jobs")
         configured = tempfile.mkdtemp(prefix="pmflow-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
