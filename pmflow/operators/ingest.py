@@ -30,15 +30,22 @@ def _newest_first_key() -> Column:
     return F.struct("fetched_at", "page_id")
 
 
-def _current_record(items: DataFrame, id_col: Column, payload: dict[str, Column]) -> DataFrame:
-    """One row per id: ``payload`` taken from the newest page listing it."""
+def _current_record(
+    items: DataFrame, id_col: Column, payload: dict[str, Column], extra: dict[str, Column] | None = None
+) -> DataFrame:
+    """One row per id: ``payload`` taken from the newest page listing it.
+
+    ``extra`` adds further aggregates over all of the id's listings to the same
+    single aggregation.
+    """
     rec = F.struct(
         F.col("fetched_at").alias("_f"),
         F.col("page_id").alias("_p"),
         *[c.alias(k) for k, c in payload.items()],
     )
-    best = items.where(id_col.isNotNull()).groupBy(id_col.alias("id")).agg(F.max(rec).alias("r"))
-    return best.select("id", *[F.col(f"r.{k}").alias(k) for k in payload])
+    more = [c.alias(k) for k, c in (extra or {}).items()]
+    best = items.where(id_col.isNotNull()).groupBy(id_col.alias("id")).agg(F.max(rec).alias("r"), *more)
+    return best.select("id", *[F.col(f"r.{k}").alias(k) for k in payload], *(extra or {}))
 
 
 def admit_live(records: DataFrame, keep_zero: bool = False) -> DataFrame:
@@ -94,17 +101,13 @@ def location_records(location_pages: DataFrame) -> DataFrame:
             "coordinates": F.col("item.coordinates"),
             "sensors": F.col("item.sensors"),
         },
+        {
+            "listings": F.count(F.lit(1)),
+            "first_listed": F.min("fetched_at"),
+            "last_listed": F.max("fetched_at"),
+        },
     )
-    seen = (
-        items.where(F.col("item.id").isNotNull())
-        .groupBy(F.col("item.id").alias("id"))
-        .agg(
-            F.count(F.lit(1)).alias("listings"),
-            F.min("fetched_at").alias("first_listed"),
-            F.max("fetched_at").alias("last_listed"),
-        )
-    )
-    return current.join(seen, "id").withColumnRenamed("id", "location_id")
+    return current.withColumnRenamed("id", "location_id")
 
 
 def location_registry(location_pages: DataFrame) -> DataFrame:
