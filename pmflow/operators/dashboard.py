@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from pmflow.functions.columns import aqi_category, weekday_index, weekday_name, week_start
+from pmflow.operators.ordered import trailing_row_mean
 
 MIN_TREND_WINDOWS = 1
 MAX_TREND_WINDOWS = 32
@@ -83,12 +84,15 @@ def rolling_trend(network: DataFrame, k: int = 8) -> DataFrame:
     """Mean of the current and previous ``k - 1`` rows of the network series.
 
     Counts rows, not time: gaps are not filled and the first rows use shorter
-    frames. The input holds one row per window start (at most 35,040 a year at
-    15-minute width, whatever the data volume), so one ordered frame suffices.
+    frames. Computed without a single-task window (see
+    :mod:`pmflow.operators.ordered`): rows are numbered in order across
+    quantile ranges, and each row's frame is averaged by grouping.
     """
     check_trend_width(k)
-    frame = Window.orderBy("window_start").rowsBetween(1 - k, Window.currentRow)
-    return network.select("window_start", "pm25_mean", F.avg("pm25_mean").over(frame).alias("trend"))
+    series = network.select("window_start", "pm25_mean")
+    return trailing_row_mean(series, "window_start", "pm25_mean", k, "trend").select(
+        "window_start", "pm25_mean", "trend"
+    )
 
 
 def location_trend(series: DataFrame, k: int = 8) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Window
 
 from pmflow.functions import schemas
 from pmflow.functions.columns import PM25, first_nonzero, first_present, iso_utc_text, parse_instant
+from pmflow.operators.ordered import running_sum
 from pmflow.sources import pages as P
 
 SOURCE_TAG = "aqfeed"
@@ -279,22 +280,17 @@ def collect_backfill(
 def ingest_summary(records: DataFrame) -> DataFrame:
     """Per location: sensors with rows, rows, running total in id order, grand total.
 
-    The running total runs over the per-location aggregate, one row per location.
+    The running total is computed over quantile ranges of location ids (see
+    :mod:`pmflow.operators.ordered`), so no single task sees every location.
     """
     per_location = (
         records.where(F.col("location_id").isNotNull())
         .groupBy("location_id")
         .agg(F.count_distinct("sensor_id").alias("sensors"), F.count(F.lit(1)).alias("rows"))
     )
-    running = Window.orderBy("location_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     grand_total = per_location.select(F.sum("rows")).scalar()
-    return per_location.select(
-        "location_id",
-        "sensors",
-        "rows",
-        F.sum("rows").over(running).alias("cumulative_rows"),
-        grand_total.alias("grand_total"),
-    )
+    running = running_sum(per_location, "location_id", "rows", "cumulative_rows")
+    return running.select("location_id", "sensors", "rows", "cumulative_rows", grand_total.alias("grand_total"))
 
 
 def sensor_gaps(measurement_pages: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ returned DataFrame is what a downstream job would see.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pmflow.functions import schemas
 from pmflow.operators import quality, refine, windows
