@@ -117,8 +117,23 @@ def export_text(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def write_read_export(df: DataFrame, path: str, name: str, order_by: tuple = ()) -> DataFrame:
-    """Write one CSV export (header, offset timestamps) and read it back typed."""
-    ordered = df.orderBy(*order_by) if order_by else df
-    csv.write_csv(export_text(ordered), path)
-    return csv.read_csv(df.sparkSession, path, schemas.EXPORT_SCHEMAS[name])
+# Row order of each export as (column, direction); readers of the part files
+# restore it with a sort.
+EXPORT_ORDER = {
+    "ts_15min": (("location_id", "asc"), ("window_start", "asc")),
+    "daily": (("location_id", "asc"), ("date", "asc")),
+    "latest_map": (("location_id", "asc"),),
+    "exceedance_30d": (("who_exceed_days", "desc"), ("avg_pm25", "desc"), ("location_id", "asc")),
+    "snapshot": (("window_start", "asc"), ("location_id", "desc_nulls_first")),
+}
+
+
+def export_order(name: str) -> list:
+    return [getattr(F, direction)(c) for c, direction in EXPORT_ORDER[name]]
+
+
+def write_read_export(df: DataFrame, path: str, name: str) -> DataFrame:
+    """Write one CSV export (header, offset timestamps) and read it back typed, in its order."""
+    order = export_order(name)
+    csv.write_csv(export_text(df.orderBy(*order)), path)
+    return csv.read_csv(df.sparkSession, path, schemas.EXPORT_SCHEMAS[name]).orderBy(*order)

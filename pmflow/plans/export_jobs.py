@@ -1,8 +1,8 @@
 """The dashboard's export jobs: four CSV exports from one base, plus the snapshot.
 
-Every export is written as one CSV file with a header and UTC-offset
-timestamps, replacing the previous one, and is returned read back with its
-declared types.
+Every export is written as one CSV export folder (ordered part files, each with
+a header, and UTC-offset timestamps), replacing the previous one, and is
+returned read back with its declared types and in its row order.
 """
 
 from __future__ import annotations
@@ -29,13 +29,13 @@ def export_timeseries(spark: SparkSession, root: str, n: int = 12) -> DataFrame:
 def export_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily means and limit flags per location as the ``daily`` export."""
     df = C.daily_of(spark, root)
-    return C.write_read_export(df, work_dir(spark, "daily"), "daily", ("location_id", "date"))
+    return C.write_read_export(df, work_dir(spark, "daily"), "daily")
 
 
 def export_latest_map(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
     """Every location's last position and recent median as the ``latest_map`` export."""
     df = C.map_of(spark, root, hours)
-    return C.write_read_export(df, work_dir(spark, "latest_map"), "latest_map", ("location_id",))
+    return C.write_read_export(df, work_dir(spark, "latest_map"), "latest_map")
 
 
 def export_exceedance_30d(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
@@ -68,14 +68,14 @@ def write_dashboard_exports(spark: SparkSession, silver: DataFrame, gold: DataFr
 
     daily = X.daily_export(stored)
     frames = {
-        "ts_15min": (X.timeseries(stored), ()),
-        "daily": (daily, ("location_id", "date")),
-        "latest_map": (X.latest_map(silver, stored), ("location_id",)),
-        "exceedance_30d": (X.exceedance_leaderboard(daily, stored), ()),
+        "ts_15min": X.timeseries(stored),
+        "daily": daily,
+        "latest_map": X.latest_map(silver, stored),
+        "exceedance_30d": X.exceedance_leaderboard(daily, stored),
     }
     counts = None
-    for name, (df, order) in frames.items():
-        written = C.write_read_export(df, f"{out}/{name}", name, order)
+    for name, df in frames.items():
+        written = C.write_read_export(df, f"{out}/{name}", name)
         row = written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("export"), "rows")
         counts = row if counts is None else counts.unionByName(row)
     return counts

@@ -17,12 +17,14 @@ def write_csv(
     df: DataFrame,
     path: str,
     order_by: Sequence[str | Column] = (),
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> None:
     """Replace the export at ``path`` with ``df`` as UTF-8 CSV with a header.
 
-    Exports are aggregates (per location, day or busy-location window), so a
-    single ordered file is cheap; ``single_file=False`` keeps one part per task.
+    The export is a folder of part files written in parallel, each with the
+    header; with ``order_by`` the rows are range-partitioned by it, so reading
+    the parts in name order gives the global order. ``single_file=True``
+    funnels everything through one task into one file, for small exports only.
     """
     out = df.orderBy(*order_by) if order_by else df
     if single_file:
