@@ -316,3 +316,40 @@ def sensor_gaps(measurement_pages: DataFrame) -> DataFrame:
 def merge_feeds(live: DataFrame, backfill: DataFrame) -> DataFrame:
     """One feed of wire records from both producers, repeats kept."""
     return live.select(*schemas.WIRE_FIELDS).unionByName(backfill.select(*schemas.WIRE_FIELDS))
+
+
+def live_staleness(latest_pages: DataFrame) -> DataFrame:
+    """Per sensor in the live feed: polls, distinct readings and how stale the last one is.
+
+    Every item of every good page counts (no admission filter): ``polls`` is the
+    number of pages listing the sensor, ``readings`` the distinct reading times
+    among them, ``repeated_polls`` the polls that brought no new reading time,
+    and ``stale_hours`` the gap between the sensor's last poll and its newest
+    reading time.
+    """
+    items = P.latest_items(latest_pages).select(
+        "page_id",
+        "fetched_at",
+        F.col("item.sensorsId").alias("sensor_id"),
+        parse_instant(F.col("item.datetime.utc")).alias("reading_ts"),
+    )
+    per_sensor = (
+        items.where(F.col("sensor_id").isNotNull())
+        .groupBy("sensor_id")
+        .agg(
+            F.count_distinct("page_id").alias("polls"),
+            F.count_distinct("reading_ts").alias("readings"),
+            F.max("reading_ts").alias("last_reading"),
+            F.max("fetched_at").alias("last_polled"),
+        )
+    )
+    gap = (F.unix_micros("last_polled") - F.unix_micros("last_reading")) / F.lit(3_600_000_000.0)
+    return per_sensor.select(
+        "sensor_id",
+        "polls",
+        "readings",
+        (F.col("polls") - F.col("readings")).alias("repeated_polls"),
+        "last_reading",
+        "last_polled",
+        gap.alias("stale_hours"),
+    )

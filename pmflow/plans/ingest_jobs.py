@@ -63,6 +63,11 @@ def live_latest_normalize(spark: SparkSession, root: str, keep_zero: bool = Fals
     return ingest.normalize_latest(_pages(spark, root, C.LATEST_PAGES), keep_zero)
 
 
+def live_sensor_staleness(spark: SparkSession, root: str) -> DataFrame:
+    """Per live sensor: polls, distinct readings, repeated polls and hours since its newest reading."""
+    return ingest.live_staleness(_pages(spark, root, C.LATEST_PAGES))
+
+
 def backfill_normalize(
     spark: SparkSession, root: str, start: dt.datetime | str | None = None, end: dt.datetime | str | None = None
 ) -> DataFrame:
