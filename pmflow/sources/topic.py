@@ -46,6 +46,11 @@ def read_topic(
         .option("failOnDataLoss", "false")
         .load()
     )
+    return from_kafka_columns(raw)
+
+
+def from_kafka_columns(raw: DataFrame) -> DataFrame:
+    """Kafka source columns renamed to the landed topic table's columns."""
     return raw.select(*[F.col(k).alias(v) for k, v in KAFKA_COLUMNS.items()])
 
 
@@ -59,7 +64,3 @@ def write_topic(df: DataFrame, servers: str, topic: str) -> None:
         .save()
     )
 
-
-def payload_text(df: DataFrame) -> F.Column:
-    """The record value decoded as UTF-8 text (null for a null value)."""
-    return F.col("msg_value").cast("string")
