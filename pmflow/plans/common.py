@@ -87,6 +87,18 @@ def series_of(spark: SparkSession, root: str, n: int = 12) -> DataFrame:
     return X.timeseries(base_of(spark, root), n)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the checkpoint folder and read back.
+
+    Used before steps that read their input several times (quantiles, offsets
+    and the main pass of :mod:`pmflow.operators.ordered`), so the input's own
+    plan runs once.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_read_layer(
     df: DataFrame, path: str, schema_fields: tuple[str, ...], partition_by: tuple[str, ...] = ("event_date",)
 ) -> DataFrame:

@@ -128,7 +128,7 @@ def backfill_collect(
 
 def backfill_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-location counts of the backfill's records."""
-    return ingest.ingest_summary(backfill_normalize(spark, root))
+    return ingest.ingest_summary(C.stored(backfill_normalize(spark, root), "backfill-records"))
 
 
 def backfill_sensor_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -151,7 +151,8 @@ def network_average(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_trend(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     """Rolling mean of the network series over ``k`` windows present."""
-    return D.rolling_trend(D.network_average(C.series_of(spark, root)), k)
+    network = C.stored(D.network_average(C.series_of(spark, root)), "network-average")
+    return D.rolling_trend(network, k)
 
 
 def location_trend(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
