@@ -43,18 +43,27 @@ def exact_copies(
     if ambiguous:  # such chunks are compared by their text as well
         recipe.append(F.filter("chunks", lambda c: identifier(c).isin(ambiguous)).alias("spelled"))
     recipes = stored(
-        texts.select("doc_id", F.sha2("text", 256).alias("text_sha256"), chunks.alias("chunks"))
-        .select("doc_id", "text_sha256", F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot"), *recipe),
+        texts.select("doc_id", F.sha2("text", 256).alias("text_sha256"), chunks.alias("chunks")).select(
+            "doc_id", "text_sha256", *recipe
+        ),
         "recipes",
     )
-    key = [c for c in recipes.columns if c in ("recipe", "spelled")]
-    parts = recipes.groupBy(*key, "slot").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    groups = parts.groupBy(*key).agg(F.min("first").alias("keep_id"), F.sum("n").alias("group_size"))
-    return recipes.join(parts.join(groups, key).drop("first", "n"), [*key, "slot"]).select(
+    return with_first_of_group(recipes, [c for c in recipes.columns if c in ("recipe", "spelled")]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
 
+def with_first_of_group(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Add ``keep_id``, the smallest doc_id of the rows with the same key (none of it null), and ``group_size``.
+
+    A group is summed up and joined in parts, so that no task reads a whole large group.
+    """
+    rows = rows.withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)))
+    parts = rows.groupBy(*key, "slot").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    groups = parts.groupBy(*key).agg(F.min("first").alias("keep_id"), F.sum("n").alias("group_size"))
+    return rows.join(parts.join(groups, key).drop("first", "n"), [*key, "slot"]).drop("slot")
+
+
 def single_spaced(text: Column) -> Column:
     """Each run of ASCII white space as one space; plain replacements do most of it, faster than a pattern."""
     for c in "\t\n\x0b\f\r":

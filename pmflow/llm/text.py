@@ -53,13 +53,14 @@ def blocks(texts: pa.Array, rows: int = 1 << 20, size: int = BLOCK_BYTES) -> Ite
         row = end
 
 
-def runs(solid: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the runs of true bytes, and where each text's runs begin in that list."""
+def runs(kind: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of bytes of one kind but 0, and where each text's runs begin in that list."""
     filled = offsets[:-1] < offsets[1:]
     first, last = offsets[:-1][filled], offsets[1:][filled] - 1
+    solid, change = kind != 0, kind[1:] != kind[:-1]
     begin, end = solid.copy(), solid.copy()
-    begin[1:] &= ~solid[:-1]
-    end[:-1] &= ~solid[1:]
+    begin[1:] &= change
+    end[:-1] &= change
     begin[first], end[last] = solid[first], solid[last]
     starts = np.flatnonzero(begin)
     return starts, np.flatnonzero(end) + 1, np.searchsorted(starts, offsets)
