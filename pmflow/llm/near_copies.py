@@ -5,7 +5,8 @@ smallest values of many universal hash functions over a set form its signature.
 Classes that agree in a band of the signature are candidates, but never all
 pairs of them: each is paired with a few leaders of its band. Pairs with
 similar signatures are compared on their whole sets, and the links become
-connected components.
+connected components. Classes that still share a band without being connected
+are then compared as well, so that no link is lost in a large group.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from pmflow.sources.tables import read_table
 BANDS, WIDTH = 32, 4
 FUNCTIONS = mix(np.arange(1, 2 * BANDS * WIDTH + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1)
 SIGNATURES = "doc_id long, n_shingles long, high long, low long, minima binary"
-#: Similar sets have signatures that agree at least this much less often than the sets do (five deviations).
-SLACK = 5 * (0.25 / (BANDS * WIDTH)) ** 0.5
+#: Signatures may agree this much less often than sets of similarity 0.8 (five deviations).
+SLACK = 5 * (0.8 * 0.2 / (BANDS * WIDTH)) ** 0.5
 
 
 def shingle_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
@@ -93,6 +94,35 @@ def band_pairs(bands: DataFrame, rounds: int = 3) -> DataFrame:
     return pairs.where("id <> leader").select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
 
 
+def unconnected_pairs(bands: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs that share a band but no component. Members of the band's largest component aren't paired with each other."""
+    bands = bands.join(components, bands.id == components.node, "left")
+    bands = bands.select("band", "id", F.coalesce("component", "id").alias("component"))
+    most = (
+        bands.groupBy("band", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("band")
+        .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components"))
+        .where("components > 1")
+    )
+    open_ = bands.join(most.drop("components"), "band")
+    rest = open_.where("component <> largest").select("band", F.col("id").alias("other"), F.col("component").alias("apart"))
+    pairs = open_.join(rest, "band").where("component <> apart and (component = largest or id < other)")
+    return pairs.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
+
+
+def confirmed(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """Those pairs whose signatures are similar enough and whose whole sets are."""
+    for end in ("a", "b"):
+        pairs = pairs.join(firsts.withColumnsRenamed({"id": end, "minima": f"minima_{end}"}), end)
+    close = stored(pairs.where(agreement("minima_a", "minima_b") >= percent / 100 - SLACK).select("a", "b"), "close-pairs")
+    needed = stored(close.select(F.col("a").alias("doc_id")).union(close.select("b")).distinct(), "compared")
+    sets = stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(packed_sets(k), "id long, members binary"), "shingle-sets")
+    for end in ("a", "b"):
+        close = close.join(sets.dropDuplicates(["id"]).withColumnsRenamed({"id": end, "members": f"set_{end}"}), end)
+    return close.where(similar("set_a", "set_b", F.lit(percent))).select("a", "b")
+
+
 def near_copies(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a shingle similarity of ``percent`` or more.
 
@@ -114,19 +144,12 @@ def near_copies(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     band = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("minima", i * 4 * WIDTH + 1, F.lit(4 * WIDTH)))
     )
-    pairs = band_pairs(firsts.select("id", F.explode(band).alias("band")))
-    for end in ("a", "b"):
-        pairs = pairs.join(firsts.withColumnsRenamed({"id": end, "minima": f"minima_{end}"}), end)
-    close = stored(pairs.where(agreement("minima_a", "minima_b") >= percent / 100 - SLACK).select("a", "b"), "close-pairs")
-
-    needed = close.select(F.col("a").alias("doc_id")).union(close.select("b")).distinct()
-    sets = stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(packed_sets(k), "id long, members binary"), "shingle-sets")
-    checked = close
-    for end in ("a", "b"):
-        checked = checked.join(sets.dropDuplicates(["id"]).withColumnsRenamed({"id": end, "members": f"set_{end}"}), end)
-    links = checked.where(similar("set_a", "set_b", F.lit(percent))).select("a", "b")
+    bands = stored(firsts.select("id", F.explode(band).alias("band")), "bands")
+    links = stored(confirmed(band_pairs(bands), firsts, texts, k, percent), "links")
+    more = confirmed(unconnected_pairs(bands, connected_components(links)), firsts, texts, k, percent)
+    groups = connected_components(links.union(more)).withColumnRenamed("node", "id")
 
-    found = classes.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
+    found = classes.join(groups, "id", "left")
     found = found.select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     alone = signed.where("n_shingles = 0 or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return found.union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
