@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pmflow.llm.components import connected_components
 from pmflow.llm.exact_copies import with_first_of_group
@@ -63,14 +64,14 @@ def signatures(k: int):
     return sign
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def agreement(a: pa.Array, b: pa.Array) -> pa.Array:
     """The share of equal values in two signatures."""
     x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint32).reshape(len(c), -1) for c in (a, b))
     return pa.array((x == y).mean(1) if len(x) else np.zeros(0))
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(T.BooleanType())
 def similar(a: pa.Array, b: pa.Array, percent: pa.Array) -> pa.Array:
     """Whether two sorted sets share ``percent`` of all their members or more."""
     out = []

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pmflow.llm.text import WHITE
 from pmflow.plans.common import stored
@@ -77,7 +78,7 @@ def mark_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([x]) for x in (*last[:2], last[2], np.int32(-1), last[2], False, True)], names)
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def keep_bitmap(dropped: pa.Array) -> pa.Array:
     """Dropped line numbers as a compressed bitmap of kept lines; lines past its end are kept."""
     out = []
@@ -88,7 +89,7 @@ def keep_bitmap(dropped: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def kept_lines(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
     """The text without the lines that its bitmap drops; a null bitmap keeps all."""
     out = []

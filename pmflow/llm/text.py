@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Texts are worked on in blocks of about this many bytes, and at least one text.
 BLOCK_BYTES = 1 << 20
@@ -93,7 +94,7 @@ def shingles(words: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray,
     return h, out
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(T.LongType())
 def count_words(texts: pa.Array) -> pa.Array:
     """Words of a text: runs of anything but ASCII white space. Null has none."""
     return pa.array(
