@@ -36,17 +36,23 @@ ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
 EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ssxxx"
 
 
+# A date, or a date and time of day with an optional fraction and offset.
+ISO_INSTANT = r"^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)?)?\s*$"
+
+
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_instant(c: str | Column) -> Column:
     """ISO-8601 text (``Z`` or ``±hh:mm``, optional fraction, or a bare date
-    meaning midnight UTC) to a timestamp; junk and empty text give null.
+    meaning midnight UTC) to a timestamp; junk, partial dates,
+    times without a date and empty text give null.
 
     Needs the session time zone set to UTC so that a bare date is midnight UTC.
     """
-    return F.try_to_timestamp(col_of(c))
+    text = col_of(c)
+    return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text))
 
 
 def utc_date(c: str | Column) -> Column:

@@ -235,7 +235,7 @@ def cap_sensors(sensor_pages: DataFrame, parameter_id: int = PM25, n: int = DEFA
         "location_id",
         "fetched_at",
         F.from_json("body", schemas.page_schema(schemas.SENSOR_ITEM)).alias("page"),
-    ).where(F.col("page").isNotNull())
+    ).where(F.col("page.results").isNotNull())  # other text, HTML say, parses to a page of nulls
     newest = parsed.groupBy("location_id").agg(F.max(_newest_first_key()).alias("k")).select(
         "location_id", F.col("k.page_id").alias("page_id")
     )

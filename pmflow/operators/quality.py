@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pmflow.functions.columns import is_valid_reading, micros
-from pmflow.functions import schemas
-from pmflow.operators.refine import silver_kept_by_bronze_date
+from pmflow.operators.refine import is_one_object, silver_kept_by_bronze_date
 
 MICROS_PER_HOUR = 3_600_000_000
 WINDOWS_PER_DAY = 96
@@ -111,22 +110,7 @@ def partition_counts(bronze: DataFrame) -> DataFrame:
 def message_parse_errors(records: DataFrame) -> DataFrame:
     """Topic records whose payload is not exactly one JSON object, with their position.
 
-    The payload is parsed with every field read as text plus a corrupt-record
-    column: syntax errors, arrays, bare literals and truncated text set that
-    column, while empty text parses to nothing at all. A payload must also
-    start with ``{`` and end with ``}`` apart from whitespace, which catches an
-    object followed by trailing text. Mistyped, missing or extra keys inside an
-    object are not errors.
+    Mistyped, missing or extra keys inside an object are not errors.
     """
-    text_schema = schemas.T.StructType(
-        [schemas.T.StructField(f, schemas.T.StringType()) for f in schemas.WIRE_FIELDS]
-        + [schemas.T.StructField("_corrupt", schemas.T.StringType())]
-    )
-    payload = F.col("msg_value").cast("string")
-    parsed = F.from_json(payload, text_schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    checked = records.select(
-        "kafka_partition", "kafka_offset", "kafka_ts", payload.alias("payload"), parsed.alias("p")
-    )
-    framed = F.col("payload").rlike(r"^\s*\{[\s\S]*\}\s*$")
-    bad = F.col("payload").isNull() | F.col("p").isNull() | F.col("p._corrupt").isNotNull() | ~framed
-    return checked.where(bad).select("kafka_partition", "kafka_offset", "kafka_ts", "payload")
+    checked = records.select("kafka_partition", "kafka_offset", "kafka_ts", F.col("msg_value").cast("string").alias("payload"))
+    return checked.where(~is_one_object(F.col("payload")))

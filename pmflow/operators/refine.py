@@ -30,6 +30,19 @@ SENSOR_TIE_ORDER = ("value", "lat", "lon", "ts", "ingested_at", "source")
 REJECT_REASONS = ("missing_coordinates", "bad_time", "out_of_range", "superseded")
 
 
+def is_one_object(payload: Column) -> Column:
+    """Whether a text is exactly one complete JSON object, never null.
+
+    The text is parsed as the first member of an array that a known object ends:
+    text after the object, further objects or a stray bracket change what the
+    array holds or make it unreadable.
+    """
+    wrapped = F.concat(F.lit("["), payload, F.lit(',{"end":"of array"}]'))
+    members = F.from_json(wrapped, "array<struct<end:string>>")
+    closed = (F.size(members) == 2) & (F.element_at(members, -1)["end"] == "of array")
+    return F.coalesce(payload.rlike(r"^\s*\{[\s\S]*\}\s*$") & closed, F.lit(False))
+
+
 def parse_messages(records: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Topic records to the nine typed wire fields.
 
@@ -37,7 +50,8 @@ def parse_messages(records: DataFrame, value_col: str = "msg_value") -> DataFram
     or a field of the wrong JSON type is null while the others keep their values;
     ``NaN`` and ``Infinity`` are accepted as numbers.
     """
-    parsed = F.from_json(F.col(value_col).cast("string"), schemas.WIRE_SCHEMA, {"mode": "PERMISSIVE"})
+    payload = F.col(value_col).cast("string")
+    parsed = F.when(is_one_object(payload), F.from_json(payload, schemas.WIRE_SCHEMA, {"mode": "PERMISSIVE"}))
     return records.select(parsed.alias("r")).select(
         *[F.col(f"r.{f}").alias(f) for f in schemas.WIRE_FIELDS]
     )

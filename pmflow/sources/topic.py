@@ -43,7 +43,6 @@ def read_topic(
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
-        .option("failOnDataLoss", "false")
         .load()
     )
     return from_kafka_columns(raw)
