@@ -5,8 +5,9 @@ smallest values of many universal hash functions over a set form its signature.
 Classes that agree in a band of the signature are candidates, but never all
 pairs of them: each is paired with a few leaders of its band. Pairs with
 similar signatures are compared on their whole sets, and the links become
-connected components. Classes that still share a band without being connected
-are then compared as well, so that no link is lost in a large group.
+connected components. Components that still share a band are then searched for
+links that are left, so that none is lost in a large group. There, sets are
+compared only where they share a shingle that is rare enough in both.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +32,8 @@ FUNCTIONS = mix(np.arange(1, 2 * BANDS * WIDTH + 1, dtype=np.uint64)).astype(np.
 SIGNATURES = "doc_id long, n_shingles long, high long, low long, minima binary"
 #: Signatures may agree this much less often than sets of similarity 0.8 (five deviations).
 SLACK = 5 * (0.8 * 0.2 / (BANDS * WIDTH)) ** 0.5
+#: One bit of each value makes a sketch. At a similarity of 0.8 a tenth of the bits differ; more than these, once in a billion pairs.
+MOST_BITS = 36
 
 
 def shingle_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
@@ -71,6 +74,15 @@ def agreement(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((x == y).mean(1) if len(x) else np.zeros(0))
 
 
+@F.arrow_udf(T.StructType().add("x", "long").add("y", "long"))
+def sketch(minima: pa.Array) -> pa.Array:
+    """One hashed bit of each value of a signature, in two numbers."""
+    values = np.frombuffer(b"".join(minima.to_pylist()), np.uint32).reshape(len(minima), BANDS * WIDTH)
+    bits = np.packbits((mix(values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)).astype(np.uint8) & 1, axis=1)
+    x, y = bits.view(np.int64).T
+    return pa.StructArray.from_arrays([pa.array(x), pa.array(y)], ["x", "y"])
+
+
 @F.arrow_udf(T.BooleanType())
 def similar(a: pa.Array, b: pa.Array, percent: pa.Array) -> pa.Array:
     """Whether two sorted sets share ``percent`` of all their members or more."""
@@ -95,21 +107,59 @@ def band_pairs(bands: DataFrame, rounds: int = 3) -> DataFrame:
     return pairs.where("id <> leader").select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
 
 
-def unconnected_pairs(bands: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a band but no component. Members of the band's largest component aren't paired with each other."""
+def unconnected(bands: DataFrame, components: DataFrame) -> DataFrame:
+    """Ids with their component, where a band holds more than one component."""
     bands = bands.join(components, bands.id == components.node, "left")
     bands = bands.select("band", "id", F.coalesce("component", "id").alias("component"))
+    mixed = bands.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return bands.join(mixed, "band", "left_semi").select("id", "component").distinct()
+
+
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, with their ``place`` in its order from rare to common.
+
+    Sets that share ``percent`` of their members have the first shingle they share among these.
+    """
+    counts = sets.groupBy("shingle").agg(F.count("*").alias("n"))
+    place = F.dense_rank().over(Window.partitionBy("id").orderBy("n", "shingle")) - 1
+    ranked = sets.join(counts, "shingle").withColumn("place", place)
+    return ranked.where((F.col("n") > 1) & (100 * (F.col("size") - F.col("place")) >= percent * F.col("size"))).drop("n")
+
+
+def pairs_across(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that share a rare shingle, early enough in both sets for a link.
+
+    All that two sets share comes at or after the first shingle they share, which
+    bounds their similarity. Their sketches must be alike as well. Members of a
+    shingle's largest component aren't paired with each other.
+    """
     most = (
-        bands.groupBy("band", "component")
+        rare.groupBy("shingle", "component")
         .agg(F.count("*").alias("n"))
-        .groupBy("band")
+        .groupBy("shingle")
         .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components"))
         .where("components > 1")
     )
-    open_ = bands.join(most.drop("components"), "band")
-    rest = open_.where("component <> largest").select("band", F.col("id").alias("other"), F.col("component").alias("apart"))
-    pairs = open_.join(rest, "band").where("component <> apart and (component = largest or id < other)")
-    return pairs.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
+    rare = rare.join(most.drop("components"), "shingle")
+    rest = rare.where("component <> largest").drop("largest")
+    rest = rest.withColumnsRenamed({c: f"{c}_b" for c in rest.columns if c != "shingle"})
+    shared = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
+    differ = sum(F.bit_count(F.col(f"sketch.{c}").bitwiseXOR(F.col(f"sketch_b.{c}"))) for c in ("x", "y"))
+    pairs = rare.join(rest, "shingle").where(
+        F.expr("component <> component_b and (component = largest or id < id_b)")
+        & ((100 + percent) * shared >= percent * (F.col("size") + F.col("size_b")))
+        & (differ <= MOST_BITS)
+    )
+    return pairs.select(F.greatest("id", "id_b").alias("a"), F.least("id", "id_b").alias("b")).distinct()
+
+
+def unconnected_pairs(bands: DataFrame, components: DataFrame, firsts: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """Pairs that may be links between components which share a band."""
+    apart = stored(unconnected(bands, components), "unconnected")
+    sets = texts.join(apart.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    sets = stored(sets.mapInArrow(listed_sets(k), "id long, size long, shingle long"), "shingles")
+    marks = firsts.join(apart, "id").select("id", "component", sketch("minima").alias("sketch"))
+    return pairs_across(stored(rare_shingles(sets, percent).join(marks, "id"), "rare-shingles"), percent)
 
 
 def confirmed(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
@@ -147,7 +197,7 @@ def near_copies(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     )
     bands = stored(firsts.select("id", F.explode(band).alias("band")), "bands")
     links = stored(confirmed(band_pairs(bands), firsts, texts, k, percent), "links")
-    more = confirmed(unconnected_pairs(bands, connected_components(links)), firsts, texts, k, percent)
+    more = confirmed(unconnected_pairs(bands, connected_components(links), firsts, texts, k, percent), firsts, texts, k, percent)
     groups = connected_components(links.union(more)).withColumnRenamed("node", "id")
 
     found = classes.join(groups, "id", "left")
@@ -165,6 +215,15 @@ def packed_sets(k: int):
     return pack
 
 
+def listed_sets(k: int):
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, x in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], k)):
+                yield pa.record_batch([pa.array(np.full(len(x), v)) for v in (i, len(x))] + [pa.array(x.view(np.int64))], ["id", "size", "shingle"])
+
+    return unpack
+
+
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of near copies, on shingles of two words."""
     return near_copies(read_table(spark, root, "documents"), k=2)

@@ -77,6 +77,30 @@ def test_near_copies_equal_all_pairs(docs):
     assert got == {i: (len(s), least[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_lose_no_link_in_a_group_of_edited_copies(spark):
+    """Each copy has words replaced at random places, so that similarities lie on both sides of the limit."""
+    pick, base, texts = random.Random(8), BASE[0].split() + BASE[1].split(), []
+    for i in range(240):
+        # a quarter start from an edited copy, and so are linked with it rather than with the rest
+        words = list(texts[-1] if i % 4 == 3 else base)
+        for at in pick.sample(range(len(words)), 3 if i % 4 == 3 else pick.randint(2, 16)):
+            words[at] = pick.choice(WORDS)
+        texts.append(words)
+    sets = [set(zip(w, w[1:])) for w in texts]
+    least = list(range(len(sets)))
+    changed = True
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 80 * len(a | b)]
+    while changed:
+        changed = False
+        for i, j in links:
+            if least[i] != least[j]:
+                least[i] = least[j] = min(least[i], least[j])
+                changed = True
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_copies.near_copies(docs, k=2).collect()} == dict(enumerate(least))
+    assert 1 < len(set(least)) < len(least)
+
+
 def test_repeated_passages_equal_a_set_of_strings(docs):
     seen, want = set(), {}
     for i, t in enumerate(TEXTS):
