@@ -127,6 +127,17 @@ def first_nonzero(*cols: str | Column) -> Column:
     return F.coalesce(*[F.nullif(col_of(c), F.lit(0)) for c in cols])
 
 
+def json_number(value: Column) -> Column:
+    """A JSON value as a double, NaN and infinities included; null unless it is a number."""
+    number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(number, F.try_variant_get(value, "$", "double"))
+
+
+def json_text(value: Column) -> Column:
+    """A JSON value as text; null unless it is a string."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def encode_wire_json(*fields: str) -> Column:
     """One JSON object per row with the given fields in order, nulls written out."""
     return F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"})

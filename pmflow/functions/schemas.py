@@ -87,7 +87,7 @@ ITEM_TIME = T.StructType([T.StructField("utc", T.StringType()), T.StructField("l
 LATEST_ITEM = T.StructType(
     [
         T.StructField("datetime", ITEM_TIME),
-        T.StructField("value", T.DoubleType()),
+        T.StructField("value", T.VariantType()),
         T.StructField("coordinates", COORDINATES),
         T.StructField("sensorsId", T.LongType()),
         T.StructField("locationsId", T.LongType()),
@@ -130,7 +130,7 @@ LOCATION_ITEM = T.StructType(
 
 MEASUREMENT_ITEM = T.StructType(
     [
-        T.StructField("value", T.DoubleType()),
+        T.StructField("value", T.VariantType()),
         T.StructField("parameters_id", T.IntegerType()),
         T.StructField("datetime", ITEM_TIME),
         T.StructField("date", T.StringType()),

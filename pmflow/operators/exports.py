@@ -22,6 +22,7 @@ from pmflow.functions.columns import (
     utc_date,
     weekday_name,
 )
+from pmflow.operators.refine import SILVER_TIE_ORDER
 
 
 def newest(df: DataFrame, c: str = "window_start") -> F.Column:
@@ -117,17 +118,19 @@ def daily_export(base: DataFrame) -> DataFrame:
     )
 
 
-def last_position(silver: DataFrame) -> DataFrame:
-    """Position and time of each location's newest silver reading, any pollutant.
+def last_position(readings: DataFrame) -> DataFrame:
+    """Position and time of each location's newest valid reading, any pollutant.
 
-    Ties at the newest time go to the smaller sensor id, value, lat, lon (nulls
-    first). Computed as a ``min`` over an order struct, so partial aggregation
-    reduces a hot location to one row per task before the shuffle.
+    Deliveries of one time are ranked as deduplication ranks them, so valid bronze
+    readings and silver give the same rows. Computed as a ``min`` over an order
+    struct, so partial aggregation reduces a hot location to one row per task
+    before the shuffle.
     """
+    never = F.lit(2**63 - 1)
     order = F.struct(
-        (-micros("ts_ts")).alias("k"), "sensor_id", "value", "lat", "lon", "ts_ts"
+        (-micros("ts_ts")).alias("k"), F.coalesce(-micros("ingested_at_ts"), never).alias("i"), *SILVER_TIE_ORDER, "ts_ts"
     )
-    best = located(silver).groupBy("location_id").agg(F.min(order).alias("b"))
+    best = located(readings).groupBy("location_id").agg(F.min(order).alias("b"))
     return best.select(
         "location_id",
         F.col("b.lat").alias("lat"),
@@ -148,13 +151,13 @@ def median_24h(base: DataFrame, hours: int = 24) -> DataFrame:
     )
 
 
-def latest_map(silver: DataFrame, base: DataFrame, hours: int = 24) -> DataFrame:
+def latest_map(readings: DataFrame, base: DataFrame, hours: int = 24) -> DataFrame:
     """Every location at its last position with its recent median and category.
 
     Both sides hold one row per location; adaptive execution picks the join
     strategy from their measured sizes.
     """
-    positions = last_position(silver)
+    positions = last_position(readings)
     medians = median_24h(base, hours)
     joined = positions.join(medians, "location_id", "left")
     return joined.select(

@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from pmflow.functions import schemas
-from pmflow.functions.columns import PM25, first_nonzero, first_present, iso_utc_text, parse_instant
+from pmflow.functions.columns import (
+    PM25,
+    READING_RANGE,
+    first_nonzero,
+    first_present,
+    in_range,
+    iso_utc_text,
+    micros,
+    parse_instant,
+)
 from pmflow.operators.ordered import running_sum
 from pmflow.sources import pages as P
 
@@ -74,6 +83,25 @@ def normalize_latest(latest_pages: DataFrame, keep_zero: bool = False) -> DataFr
     return admit_live(wire, keep_zero)
 
 
+def live_conditions(pages: DataFrame) -> DataFrame:
+    """The newest valid live reading of each location and pollutant, and its age in hours at the last poll.
+
+    Of readings of one time, the one fetched last counts. An invalid newer reading
+    doesn't displace a valid one.
+    """
+    readings = normalize_latest(pages).withColumn("observed_at", parse_instant("ts"))
+    readings = readings.where(F.col("location_id").isNotNull() & F.col("observed_at").isNotNull() & in_range("value", READING_RANGE))
+    fetched = -micros(parse_instant("ingested_at"))
+    order = F.struct((-micros("observed_at")).alias("k"), fetched.alias("f"), "sensor_id", "value", "lat", "lon", "observed_at")
+    last_poll = pages.select(F.max("fetched_at")).scalar()
+    return (
+        readings.groupBy("location_id", "parameter_id")
+        .agg(F.min(order).alias("r"))
+        .select("location_id", "parameter_id", "r.sensor_id", "r.value", "r.lat", "r.lon", "r.observed_at")
+        .withColumn("age_hours", (micros(last_poll) - micros("observed_at")) / 3_600_000_000)
+    )
+
+
 def sensor_records(sensor_pages: DataFrame) -> DataFrame:
     """Current record of every listed sensor: location ids, pollutant and coordinates."""
     items = P.sensor_items(sensor_pages)
@@ -127,6 +155,36 @@ def location_registry(location_pages: DataFrame) -> DataFrame:
     ).withColumn("sensors", F.when(F.col("sensors") < 0, F.lit(None)).otherwise(F.col("sensors")))
 
 
+def location_history(location_pages: DataFrame) -> DataFrame:
+    """Every location's versions: periods of successive listings with the same name, country and position.
+
+    The last version is open, with a null ``valid_to``. Of items that repeat an id
+    on one page, the first counts.
+    """
+    state = F.struct(
+        F.col("item.name").alias("name"),
+        F.col("item.country.code").alias("country"),
+        F.col("item.coordinates.latitude").alias("lat"),
+        F.col("item.coordinates.longitude").alias("lon"),
+    )
+    listed = (
+        P.location_items(location_pages, with_position=True)
+        .where(F.col("item.id").isNotNull())
+        .groupBy(F.col("item.id").alias("location_id"), "fetched_at", "page_id")
+        .agg(F.min_by(state, "item_no").alias("state"))
+    )
+    in_order = Window.partitionBy("location_id").orderBy("fetched_at", "page_id")
+    changed = (~F.col("state").eqNullSafe(F.lag("state").over(in_order))).cast("int")
+    versions = (
+        listed.withColumn("changed", changed)
+        .withColumn("version", F.sum("changed").over(in_order).cast("int"))
+        .groupBy("location_id", "version")
+        .agg(F.first("state").alias("state"), F.min("fetched_at").alias("valid_from"), F.count("*").alias("listings"))
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("location_id").orderBy("version"))
+    return versions.select("location_id", "version", "state.*", "valid_from", following.alias("valid_to"), "listings")
+
+
 def sensor_registry(sensor_pages: DataFrame) -> DataFrame:
     """Sensor dimension: location, pollutant and coordinates as last listed."""
     rec = sensor_records(sensor_pages)

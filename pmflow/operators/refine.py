@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from pmflow.functions import schemas
-from pmflow.functions.columns import is_valid_reading, parse_instant, utc_date
+from pmflow.functions.columns import is_valid_reading, json_number, json_text, parse_instant, utc_date
 
 # Tie order after the ingestion time, for the default (location, time) key.
 SILVER_TIE_ORDER = ("sensor_id", "value", "lat", "lon", "parameter_id", "ts", "ingested_at", "source")
@@ -51,9 +51,12 @@ def parse_messages(records: DataFrame, value_col: str = "msg_value") -> DataFram
     ``NaN`` and ``Infinity`` are accepted as numbers.
     """
     payload = F.col(value_col).cast("string")
-    parsed = F.when(is_one_object(payload), F.from_json(payload, schemas.WIRE_SCHEMA, {"mode": "PERMISSIVE"}))
+    typed = {"double": json_number, "string": json_text}  # these would also read values of other types
+    wanted = [(f.name, f.dataType.simpleString()) for f in schemas.WIRE_SCHEMA.fields]
+    schema = ", ".join(f"{name} {'variant' if kind in typed else kind}" for name, kind in wanted)
+    parsed = F.when(is_one_object(payload), F.from_json(payload, schema, {"mode": "PERMISSIVE"}))
     return records.select(parsed.alias("r")).select(
-        *[F.col(f"r.{f}").alias(f) for f in schemas.WIRE_FIELDS]
+        *[typed.get(kind, lambda c: c)(F.col(f"r.{name}")).alias(name) for name, kind in wanted]
     )
 
 

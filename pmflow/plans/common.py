@@ -21,6 +21,7 @@ from pmflow.sources.tables import read_table, write_layer
 READINGS = "sensor_readings"
 TOPIC = "topic_messages"
 LATEST_PAGES = "latest_pages"
+POLLUTANT_PAGES = "pollutant_pages"
 LOCATION_PAGES = "location_pages"
 SENSOR_PAGES = "sensor_pages"
 MEASUREMENT_PAGES = "measurement_pages"
@@ -45,15 +46,6 @@ def gold_of(spark: SparkSession, root: str, width: str = windows.DEFAULT_WIDTH)
     return windows.gold_windows(silver_of(spark, root), width)
 
 
-def stored_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Silver written once for this job below the checkpoint folder, read back.
-
-    Jobs that use silver more than once (positions and gold) read this copy
-    instead of deduplicating bronze again.
-    """
-    return write_read_layer(silver_of(spark, root), work_dir(spark, "silver"), schemas.BRONZE_FIELDS, ())
-
-
 def stored_gold(spark: SparkSession, root: str, silver: DataFrame | None = None) -> DataFrame:
     """Gold written once for this job below the checkpoint folder, read back.
 
@@ -78,9 +70,7 @@ def board_of(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
 
 
 def map_of(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
-    silver = stored_silver(spark, root)
-    base = X.dashboard_base(stored_gold(spark, root, silver))
-    return X.latest_map(silver, base, hours)
+    return X.latest_map(refine.valid_readings(bronze(spark, root)), base_of(spark, root), hours)
 
 
 def series_of(spark: SparkSession, root: str, n: int = 12) -> DataFrame:

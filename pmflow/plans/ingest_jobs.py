@@ -14,6 +14,7 @@ from pmflow.operators import ingest, quality, refine, windows
 from pmflow.plans import common as C
 from pmflow.sources.storage import work_dir
 from pmflow.sources.tables import read_table
+from pmflow.sources.topic import write_topic
 
 
 def topic_records(spark: SparkSession, root: str) -> DataFrame:
@@ -63,6 +64,19 @@ def live_latest_normalize(spark: SparkSession, root: str, keep_zero: bool = Fals
     return ingest.normalize_latest(_pages(spark, root, C.LATEST_PAGES), keep_zero)
 
 
+def publish(records: DataFrame, servers: str, topic: str) -> DataFrame:
+    """Send collected wire records (live or backfill) to the readings topic; returns what was sent."""
+    sent = C.stored(records, "wire-records")
+    write_topic(sent, servers, topic)
+    return sent
+
+
+def live_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """The newest live reading of every pollutant at each location."""
+    pages = _pages(spark, root, C.LATEST_PAGES).unionByName(_pages(spark, root, C.POLLUTANT_PAGES))
+    return ingest.live_conditions(pages)
+
+
 def live_sensor_staleness(spark: SparkSession, root: str) -> DataFrame:
     """Per live sensor: polls, distinct readings, repeated polls and hours since its newest reading."""
     return ingest.live_staleness(_pages(spark, root, C.LATEST_PAGES))
@@ -155,6 +169,11 @@ def location_registry(spark: SparkSession, root: str) -> DataFrame:
     return ingest.location_registry(_pages(spark, root, C.LOCATION_PAGES))
 
 
+def location_history(spark: SparkSession, root: str) -> DataFrame:
+    """Location dimension with one row per unchanged period."""
+    return ingest.location_history(_pages(spark, root, C.LOCATION_PAGES))
+
+
 def sensor_registry(spark: SparkSession, root: str) -> DataFrame:
     """Current sensor dimension from the sensor listings."""
     return ingest.sensor_registry(_pages(spark, root, C.SENSOR_PAGES))

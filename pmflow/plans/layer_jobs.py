@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pmflow.functions import schemas
-from pmflow.operators import quality, refine, windows
+from pmflow.functions.columns import utc_date
+from pmflow.operators import air_quality, quality, refine, windows
 from pmflow.operators import exports as X
 from pmflow.operators import dashboard as D
 from pmflow.plans import common as C
@@ -81,7 +82,8 @@ def location_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_active_locations_daily(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct reporting locations per day, within about 1% relative error."""
-    return quality.approx_active_locations_daily(C.silver_of(spark, root))
+    readings = refine.valid_readings(C.bronze(spark, root))
+    return quality.approx_active_locations_daily(readings.withColumn("event_date", utc_date("ts_ts")))
 
 
 def hour_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +98,7 @@ def category_window_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def last_position(spark: SparkSession, root: str) -> DataFrame:
     """Each location's newest position and time, any pollutant."""
-    return X.last_position(C.silver_of(spark, root))
+    return X.last_position(refine.valid_readings(C.bronze(spark, root)))
 
 
 def median_24h(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
@@ -126,17 +128,17 @@ def kpi_exceed_days(spark: SparkSession, root: str, threshold: str = "WHO") -> D
 
 def kpi_active_locations(spark: SparkSession, root: str) -> DataFrame:
     """Distinct locations on the map."""
-    return D.kpi_active_locations(C.map_of(spark, root))
+    return D.kpi_active_locations(last_position(spark, root))
 
 
 def kpi_median_24h(spark: SparkSession, root: str) -> DataFrame:
     """Median of the map's 24-hour location medians."""
-    return D.kpi_median_24h(C.map_of(spark, root))
+    return D.kpi_median_24h(median_24h(spark, root))
 
 
 def kpi_last_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Newest reading time on the map."""
-    return D.kpi_last_ingest(C.map_of(spark, root))
+    return D.kpi_last_ingest(last_position(spark, root))
 
 
 def map_marks(spark: SparkSession, root: str) -> DataFrame:
@@ -168,3 +170,18 @@ def dashboard_leaderboard(spark: SparkSession, root: str, threshold: str = "WHO"
 def exceedance_leaderboard(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """Which locations exceeded the WHO limit on the most days in the last ``days`` days of data."""
     return C.board_of(spark, root, days)
+
+
+def current_aqi(spark: SparkSession, root: str) -> DataFrame:
+    """The current air quality index of every location that reports."""
+    return air_quality.current_aqi(C.base_of(spark, root))
+
+
+def exceedance_episodes(spark: SparkSession, root: str, threshold: str = "WHO") -> DataFrame:
+    """Runs of days above the chosen limit, per location."""
+    return air_quality.exceedance_episodes(C.daily_of(spark, root), threshold)
+
+
+def sensor_bias(spark: SparkSession, root: str) -> DataFrame:
+    """PM2.5 sensors against the others at their location."""
+    return air_quality.sensor_bias(silver_sensor_keyed(spark, root))

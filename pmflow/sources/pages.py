@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pmflow.functions import schemas
+from pmflow.functions.columns import json_number
 
 
 def page_items(
@@ -34,14 +35,19 @@ def page_items(
     return parsed.select(*names, F.explode("page.results").alias("item"))
 
 
+def with_number(items: DataFrame) -> DataFrame:
+    """Items with ``value`` as a double, null where the page has anything but a number."""
+    return items.withColumn("item", F.col("item").withField("value", json_number(F.col("item.value"))))
+
+
 def latest_items(pages: DataFrame) -> DataFrame:
     """Items of the latest-values endpoint with their page's request and fetch time."""
-    return page_items(pages, schemas.LATEST_ITEM, ["page_id", "parameter_id", "fetched_at"])
+    return with_number(page_items(pages, schemas.LATEST_ITEM, ["page_id", "parameter_id", "fetched_at"]))
 
 
-def location_items(pages: DataFrame) -> DataFrame:
-    """Items of location listings with their page's id and fetch time."""
-    return page_items(pages, schemas.LOCATION_ITEM, ["page_id", "fetched_at"])
+def location_items(pages: DataFrame, with_position: bool = False) -> DataFrame:
+    """Items of location listings with their page's id and fetch time, and on request their place on the page."""
+    return page_items(pages, schemas.LOCATION_ITEM, ["page_id", "fetched_at"], with_position)
 
 
 def sensor_items(pages: DataFrame) -> DataFrame:
@@ -53,7 +59,7 @@ def sensor_items(pages: DataFrame) -> DataFrame:
 
 def measurement_items(pages: DataFrame) -> DataFrame:
     """Items of per-sensor measurement history with the requested sensor."""
-    return page_items(pages, schemas.MEASUREMENT_ITEM, ["page_id", "sensor_id", "fetched_at"])
+    return with_number(page_items(pages, schemas.MEASUREMENT_ITEM, ["page_id", "sensor_id", "fetched_at"]))
 
 
 def coordinates_present(c: str) -> F.Column:

@@ -53,10 +53,15 @@ def from_kafka_columns(raw: DataFrame) -> DataFrame:
     return raw.select(*[F.col(k).alias(v) for k, v in KAFKA_COLUMNS.items()])
 
 
-def write_topic(df: DataFrame, servers: str, topic: str) -> None:
-    """Publish wire records as unkeyed UTF-8 JSON messages, null fields included."""
+def wire_messages(records: DataFrame) -> DataFrame:
+    """Wire records as unkeyed messages: one column ``value``, JSON with null fields included."""
+    return records.select(encode_wire_json(*schemas.WIRE_FIELDS).alias("value"))
+
+
+def write_topic(records: DataFrame, servers: str, topic: str) -> None:
+    """Publish wire records to a Kafka topic."""
     (
-        df.select(encode_wire_json(*schemas.WIRE_FIELDS).alias("value"))
+        wire_messages(records)
         .write.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("topic", topic)
