@@ -16,7 +16,14 @@ def _stars(edges: DataFrame, small: bool) -> DataFrame:
         return moved.union(least.select("a", F.col("m").alias("b"))).where("a > b").distinct()
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether the edges are separate stars: all larger ends have one link, and are no other link's smaller end."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(edges.select("b", F.lit(0)))
+    links = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+    return links.where("up > 1 or (up = 1 and least = 0)").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,13 +31,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Links count both ways; links of a node with itself and null ends are ignored.
     Nodes without links don't appear. Each step is written out, and the steps end
-    when nothing changes, after about the logarithm of the longest path.
+    when only stars are left, after about the logarithm of the longest path.
     """
     ends = [F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")]
     edges = stored(links.where("a <> b").select(*ends).distinct(), "links")
-    before = None
-    while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()) != before:
-        before = now
+    while not _settled(edges):
         edges = stored(_stars(_stars(edges, small=False), small=True), "links")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", F.col("b").alias("component")).distinct()

@@ -197,8 +197,10 @@ def near_copies(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     )
     bands = stored(firsts.select("id", F.explode(band).alias("band")), "bands")
     links = stored(confirmed(band_pairs(bands), firsts, texts, k, percent), "links")
-    more = confirmed(unconnected_pairs(bands, connected_components(links), firsts, texts, k, percent), firsts, texts, k, percent)
-    groups = connected_components(links.union(more)).withColumnRenamed("node", "id")
+    found = connected_components(links)
+    more = confirmed(unconnected_pairs(bands, found, firsts, texts, k, percent), firsts, texts, k, percent)
+    # Each component stands for its links from here on, so that only the new ones need steps.
+    groups = connected_components(found.toDF("a", "b").union(more)).withColumnRenamed("node", "id")
 
     found = classes.join(groups, "id", "left")
     found = found.select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))

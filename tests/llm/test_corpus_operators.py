@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pmflow.llm import (
+    components,
     decontamination,
     exact_copies,
     language,
@@ -173,3 +174,15 @@ def test_urls(spark):
         5: ("", "", None, "allow"),
         6: ("bad-shop.com", "/en", None, "block"),
     }
+
+
+def test_components_of_paths_stars_and_rings(spark):
+    n = 40
+    path = [(i, i + 1) for i in range(n)]
+    star = [(100 + i, 150) for i in range(1, n)]
+    ring = [(200 + i * 7 % n, 200 + (i + 1) * 7 % n) for i in range(n)]  # n and 7 have no common factor
+    links = path + star + ring + [(5, 5), (None, 3), (7, None), (1, 0), (0, 1)]
+    got = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
+    want = {i: 0 for i in range(n + 1)} | {i: 101 for i in [*range(101, 100 + n), 150]} | {200 + i: 200 for i in range(n)}
+    assert got == want
+    assert components.connected_components(spark.createDataFrame([], "a long, b long")).isEmpty()
