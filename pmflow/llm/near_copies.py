@@ -95,11 +95,13 @@ def similar(a: pa.Array, b: pa.Array, percent: pa.Array) -> pa.Array:
 
 
 def band_pairs(bands: DataFrame, rounds: int = 3) -> DataFrame:
-    """Pairs (``a`` > ``b``) of a band's members with its leaders: the smallest id, and random ones for each band.
+    """Pairs (``a`` > ``b``) of a band's members with its leaders: the smallest id, and random ones.
 
-    The number of pairs grows with the members, not with their pairs.
+    Bands with the same members have the same leaders, so that a pair which shares
+    many bands is compared once. The number of pairs grows with the members, not
+    with their pairs.
     """
-    dice = [F.min_by("id", F.xxhash64("id", "band", F.lit(i))).alias(f"leader{i}") for i in range(1, rounds)]
+    dice = [F.min_by("id", F.xxhash64("id", F.lit(i))).alias(f"leader{i}") for i in range(1, rounds)]
     leaders = bands.groupBy("band").agg(F.min("id").alias("leader0"), F.max("id").alias("most"), *dice).where("leader0 < most")
     pairs = bands.join(leaders, "band").select(
         "id", F.explode(F.array_distinct(F.array(*[f"leader{i}" for i in range(rounds)]))).alias("leader")
