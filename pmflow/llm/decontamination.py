@@ -2,8 +2,8 @@
 
 Texts become templates: words in lower case, and typed placeholders for
 numbers, names and units. Windows of five template words are joined by hash. A
-match counts only if the values behind the placeholders correspond: a value of
-the question always stands for the same value in the document.
+window with other values counts only if these correspond: a value of the
+question stands for the same value in the document as it mostly does.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pmflow.llm.text import blocks, hashes, runs, shingles
@@ -91,12 +91,25 @@ def windows(k: int, marks: np.ndarray | None = None):
     return cut
 
 
+def merged(name: str) -> Column:
+    """The arrays of a group as one."""
+    return F.flatten(F.collect_list(name)).alias(name)
+
+
+def but_most_frequent(meanings: str) -> Column:
+    """What a value stands for, without the most frequent; everything if several are equally frequent."""
+    most = F.array_max(F.col(meanings)["places"])
+    tied = F.size(F.filter(meanings, lambda m: m["places"] == most)) > 1
+    return F.filter(meanings, lambda m: tied | (m["places"] < most))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, k: int = 5, share: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item it contains: ``doc_id``, ``item_id``, ``overlap``.
 
     ``overlap`` is the part of the item's windows of ``k`` template words found in
-    the document, ``share`` at least. Windows count only where the values behind
-    placeholders correspond one way throughout that alignment of item and document.
+    the document, ``share`` at least. A window counts if it is there word for word,
+    or if each value behind a placeholder stands for what it most often stands for
+    in that alignment of item and document. Of equally frequent meanings, none counts.
     An item of fewer than ``k`` words matches only a text that is nothing else.
     Null or empty texts, and rows without an id, match nothing.
     """
@@ -114,13 +127,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, k: int = 5, share: fl
     hits = texts.mapInArrow(windows(k, marks), WINDOWS).withColumnRenamed("id", "doc_id").join(items, "window")
     aligned = ["doc_id", "item_id", "shift"]
     matched = (
-        hits.withColumn("shift", F.col("at") - F.col("item_at"))
-        .select(*aligned, "item_at", F.explode(F.arrays_zip("item_slots", "slots")).alias("slot"))
-        .groupBy(*aligned, "slot.item_slots")
-        .agg((F.min("slot.slots") == F.max("slot.slots")).alias("same"), F.collect_set("item_at").alias("found"))
+        hits.withColumns({"shift": F.col("at") - F.col("item_at"), "verbatim": F.when(F.col("item_slots") == F.col("slots"), F.col("item_at"))})
+        .select(*aligned, "item_at", "verbatim", F.posexplode(F.arrays_zip("item_slots", "slots")).alias("i", "slot"))
+        .groupBy(*aligned, "slot.item_slots", "slot.slots")
+        .agg(
+            F.size(F.collect_set(F.col("item_at") + F.col("i"))).alias("places"),
+            F.collect_set("item_at").alias("found"),
+            F.collect_set("verbatim").alias("verbatim"),
+        )
+        .groupBy(*aligned, "item_slots")
+        .agg(F.collect_list(F.struct("places", "found")).alias("meanings"), merged("found"), merged("verbatim"))
+        .withColumn("wrong", F.flatten(but_most_frequent("meanings")["found"]))
         .groupBy(*aligned)
-        .agg(F.bool_and("same").alias("same"), F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
-        .where("same")
+        .agg(merged("found"), merged("wrong"), merged("verbatim"))
+        .withColumn("found", F.array_union(F.array_except("found", "wrong"), "verbatim"))
         .groupBy("doc_id", "item_id")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n"))
     )

@@ -124,6 +124,17 @@ def test_leaks_are_found_with_other_values_if_these_correspond(spark):
     assert {r.doc_id for r in decontamination.benchmark_leaks(docs, items).collect()} == {0, 1}
 
 
+def test_one_value_that_differs_costs_only_its_windows(spark):
+    asked = (
+        "Did Smith sell 2 cows at the market in the valley before the rain came over the hills and the river rose "
+        "and did Smith keep the old barn for the winter with 2 goats and 2 hens in it"
+    )
+    texts = ["as asked before " + asked, asked.replace("2 cows", "3 cows").replace("2 goats", "5 goats").replace("2 hens", "3 hens")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = decontamination.benchmark_leaks(docs, spark.createDataFrame([(1, asked)], "item_id long, text string")).collect()
+    assert {r.doc_id for r in got} == {0, 1} and all(r.overlap <= 1 for r in got)
+
+
 def test_flow_repeats_only_where_fresh_text_runs_out():
     used = mixing.cheapest_flow({("a",): 10, ("a", "b"): 10, ("b",): 4}, {"a": 12, "b": 12}, 2)
     assert used == {("a",): 10, ("a", "b"): 10, ("b",): 4}
