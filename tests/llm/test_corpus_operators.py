@@ -135,6 +135,13 @@ def test_one_value_that_differs_costs_only_its_windows(spark):
     assert {r.doc_id for r in got} == {0, 1} and all(r.overlap <= 1 for r in got)
 
 
+def test_leaks_are_found_in_any_case(spark):
+    asked = "Yesterday Anna gave Boris, Clara and David the keys that New York sent to Emil in the spring for 1,500 euros"
+    docs = spark.createDataFrame([(0, "so " + asked.lower()), (1, asked.upper()), (2, asked.lower().replace("the", "some"))], "doc_id long, text string")
+    got = decontamination.benchmark_leaks(docs, spark.createDataFrame([(1, asked)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.overlap for r in got} == {0: 1, 1: 1}
+
+
 def test_flow_repeats_only_where_fresh_text_runs_out():
     used = mixing.cheapest_flow({("a",): 10, ("a", "b"): 10, ("b",): 4}, {"a": 12, "b": 12}, 2)
     assert used == {("a",): 10, ("a", "b"): 10, ("b",): 4}
