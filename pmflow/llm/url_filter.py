@@ -51,33 +51,53 @@ def longest_rule(rules: Sequence[tuple[str, str]], host: Column, path: Column) -
     return F.array_max(F.array(*fits))  # nulls don't count
 
 
-def mined_rules(labelled: DataFrame, support: float, confidence: float) -> DataFrame:
-    """Word combinations (``words``) that mark bad URLs, from ``url`` and ``bad``, with the rarest word as ``word``."""
-    known = labelled.where("bad is not null").select(url_words(F.col("url")).alias("words"), "bad")
-    baskets = known.select(F.when(F.col("bad"), F.array_append("words", BAD)).otherwise(F.col("words")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(stored(baskets, "url-words"))
+def mined_rules(labelled: DataFrame, support: int, confidence: float) -> DataFrame:
+    """Word combinations (``words``) that mark bad URLs, from ``url`` and ``bad``, with the rarest word as ``word``.
+
+    ``support`` bad URLs at least have all the words, and ``confidence`` is the
+    least part of bad ones among all URLs that do. Words that are a rule by
+    themselves, or have too few bad URLs, are not combined with others: that would
+    add nothing.
+    """
+    known = labelled.where("bad is not null").select(F.monotonically_increasing_id().alias("id"), "bad", url_words(F.col("url")).alias("words"))
+    known = stored(known, "url-words").select("id", "bad", F.explode("words").alias("word"))
+    words = known.groupBy("word").agg(F.count("*").alias("freq"), F.count_if("bad").alias("n")).where(F.col("n") >= support)
+    words = stored(words.select("word", "freq", (F.col("n") / F.col("freq") >= confidence).alias("alone")), "words")
+    baskets = (
+        known.join(words.where("not alone"), "word")
+        .groupBy("id", "bad")
+        .agg(F.collect_list("word").alias("items"))
+        .select(F.when(F.col("bad"), F.array_append("items", BAD)).otherwise(F.col("items")).alias("items"))
+    )
+    baskets = stored(baskets, "baskets")
+    alone = words.where("alone").select(F.array("word").alias("words"), "word")
+    total = baskets.count()
+    if total < support:
+        return alone
+    # Half a URL less, so that rounding never asks for one more.
+    model = FPGrowth(itemsCol="items", minSupport=(support - 0.5) / total, minConfidence=confidence).fit(baskets)
     rules = model.associationRules.where(F.array_contains("consequent", BAD)).select(F.col("antecedent").alias("words"))
-    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("word"), "freq")
-    return (
+    together = (
         rules.select("words", F.explode("words").alias("word"))
-        .join(single, "word")
+        .join(words, "word")
         .groupBy("words")
         .agg(F.min_by("word", F.struct("freq", "word")).alias("word"))
     )
+    return alone.unionByName(together)
 
 
 def judge_urls(
     pages: DataFrame,
     labelled: DataFrame,
     rules: Sequence[tuple[str, str]] = SITE_RULES,
-    support: float = 0.01,
+    support: int = 8,
     confidence: float = 0.8,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to ``pages`` by their ``url``.
 
     The longest rule that fits decides. Where none does, ``rule`` is null and the
     URL is blocked if it has all words of a combination mined from ``labelled``
-    (``url``, ``bad``). A null URL has an empty host and path and is allowed.
+    (``url``, ``bad``), which takes ``support`` bad URLs however many there are. A null URL has an empty host and path and is allowed.
     """
     mined = mined_rules(labelled, support, confidence)
     pages = pages.drop("host", "path", "rule", "verdict").withColumns(

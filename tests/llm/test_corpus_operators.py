@@ -194,6 +194,17 @@ def test_urls(spark):
     }
 
 
+def test_a_bad_site_takes_the_same_evidence_among_few_and_many_urls(spark):
+    pages = spark.createDataFrame([(0, "http://bad-shop.com/en"), (1, "http://odd-shop.com/en"), (2, "http://two.org/red/blue")], "page_id long, url string")
+    bad = ["http://bad-shop.com/fr"] * 10 + ["http://odd-shop.com/fr"] + ["http://two.org/red/blue/x"] * 10
+    mixed = ["http://two.org/red/a", "http://two.org/blue/a"] * 10
+    for n in (30, 3000):
+        fine = mixed + [f"http://fine{i}.com/en" for i in range(n)]
+        known = spark.createDataFrame([(u, True) for u in bad] + [(u, False) for u in fine], "url string, bad boolean")
+        got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, known, rules=[("allow", "none/")]).collect()}
+        assert got == {0: "block", 1: "allow", 2: "block"}
+
+
 def test_components_of_paths_stars_and_rings(spark):
     n = 40
     path = [(i, i + 1) for i in range(n)]
