@@ -15,10 +15,16 @@ from pmflow.plans.common import stored
 from pmflow.sources.tables import read_table
 
 
+#: Texts that score less fit no learned language. Texts of under 20 letters score low in any language.
+LEAST_SCORE, LEAST_SCORE_SHORT = 0.45, 0.2
+
+
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that could be told; those without any letter go."""
+    """Documents that fit a learned language; if none could be learned, all that have a letter."""
     guess = language.predict_language(docs, docs.where(~language.held_out()))
-    return guess.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    least = F.when(F.col("text").rlike(r"(\p{L}\P{L}*+){20}"), LEAST_SCORE).otherwise(LEAST_SCORE_SHORT)
+    unlearned = F.col("lang_pred") == language.UNDETERMINED
+    return guess.where(F.col("text").rlike(r"\p{L}") & (unlearned | (F.col("score") >= least))).select(*docs.columns)
 
 
 def with_lines_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pmflow.llm import (
     components,
     decontamination,
@@ -161,6 +162,16 @@ def test_languages_without_letters_or_labels(docs):
     assert {r.lang_pred for r in language.predict_language(docs, docs.limit(0)).collect()} == {"und"}
 
 
+def test_only_texts_that_fit_no_learned_language_go(spark):
+    english = [(i, f"The {x} was in the house when they came home and had {y} with the others.", "en") for i, (x, y) in enumerate(zip(["dog", "cat", "man"] * 20, ["tea", "bread", "soup", "fish"] * 15))]
+    other = [(100, "Сегодня хорошая погода, и мы идём гулять в парк с друзьями", None), (101, "12 + 3", None), (102, None, None)]
+    rows = spark.createDataFrame(english + other, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.with_known_language(spark, rows, "")
+    assert {r.doc_id for r in kept.collect()} == set(range(60))
+    kept = corpus_pipeline.with_known_language(spark, rows.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {r.doc_id for r in kept.collect()} == {*range(60), 100}
+
+
 def test_quality_scores_every_row(docs):
     got = {r.doc_id: r for r in quality.classify_quality(docs).collect()}
     assert len(got) == len(TEXTS) and got[21].score == 0 and all(0 <= r.score <= 1 for r in got.values())
