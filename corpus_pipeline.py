@@ -46,10 +46,9 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix with ``taken``, the words it takes of each, repeats counted. Rows need a doc_id."""
-    sized = stored(docs.select("doc_id", F.array("source").alias("sources"), count_words("text").alias("size")), "sizes")
-    taken = mixing.mix_sources(sized).where("taken > 0").select("doc_id", "size", "source_size", "target", "taken")
-    return docs.join(taken, "doc_id")
+    """The documents of the mix with ``taken``, the words it takes of each, repeats counted."""
+    sized = docs.withColumns({"sources": F.array("source"), "size": count_words("text")})
+    return mixing.mix_sources(sized).where("taken > 0").select(*docs.columns, "size", "source_size", "target", "taken")
 
 
 STAGES = [

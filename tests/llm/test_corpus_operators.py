@@ -156,6 +156,13 @@ def test_mix_meets_targets(docs):
     assert abs(sum(r.taken for r in rows) - rows[0].target) <= 1
 
 
+def test_mix_keeps_rows_without_an_id_or_with_the_same_one(spark):
+    rows = [(i, prose(50), "a") for i in (1, 1, 1, 2, None, None)]
+    mixed = corpus_pipeline.mixed_to_targets(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()
+    assert sorted(r.text for r in mixed) == sorted(text for _, text, _ in rows)
+    assert sum(r.taken for r in mixed) == mixed[0].target == 450
+
+
 def test_languages_without_letters_or_labels(docs):
     got = {r.doc_id: r.lang_pred for r in language.predict_language(docs, docs).collect()}
     assert {got[20], got[21], got[25]} == {"und"} and got[0] == "en"
