@@ -159,16 +159,15 @@ def repeats_of_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         doc, at, before, gram = (rows[c].to_numpy() for c in ("doc_id", "at", "before", "gram"))
         turn = np.empty(len(doc), np.int64)
         turn[np.lexsort((at, doc))] = np.arange(len(doc))
-        later, start, stop = [np.zeros(0, int)], [], []
+        # All repeats at an anchor overlap there, so their union is one span: the farthest reach on either side.
+        start, stop = np.full(len(doc), -1), np.zeros(len(doc), int)
         for n, m, texts in maximal_repeats(rows["bytes"].to_pylist(), before, gram):
             texts = texts[texts != texts[turn[texts].argmin()]]
-            later.append(texts)
-            start.append(np.full(len(texts), n))
-            stop.append(np.full(len(texts), m))
-        later = np.concatenate(later)
-        start, stop = (np.concatenate([np.zeros(0, int), *x]) for x in (start, stop))
+            start[texts] = np.maximum(start[texts], n)
+            stop[texts] = np.maximum(stop[texts], m)
+        later = np.flatnonzero(start >= 0)
         return pa.record_batch(
-            [pa.array(x.astype(np.int64)) for x in (doc[later], at[later] - start, at[later] + stop)], ["doc_id", "start", "stop"]
+            [pa.array(x[later].astype(np.int64)) for x in (doc, at - start, at + stop)], ["doc_id", "start", "stop"]
         )
 
     held: pa.Table | None = None
