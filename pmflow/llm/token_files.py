@@ -51,8 +51,10 @@ NO_ID = np.iinfo(np.int64).min
 #: White space as the tokenizers split it. A word takes the white space before it along, and then never depends on its neighbours.
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
+#: Words that can be encoded in one go with line feeds between, and the signs that may end a word without changing the rest.
+PLAIN, SIGNS = re.compile(f" ?[^{SPACES}]+"), ".,;:!?"
 #: Words whose ids a worker keeps for its next texts. The store starts afresh when full.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
 
 
 def longest_fits(need: np.ndarray, at: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -155,17 +157,37 @@ def loaded(model: str) -> tuple[Tokenizer, dict[str, bytes]]:
     return tokenizer, {}
 
 
+def encode_words(words: list[str], tokenizer: Tokenizer) -> Iterator[tuple[str, bytes]]:
+    """Words with their ids as 32-bit numbers. Most are encoded many at a time, which takes half as long."""
+    plain, other = [], []
+    for word in words:
+        (plain if PLAIN.fullmatch(word) else other).append(word)
+    for word, found in zip(other, tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+        yield word, array("I", found.ids).tobytes()
+    lines = ["\n".join([*plain[i : i + 64], ""]) for i in range(0, len(plain), 64)]
+    ids = np.array([i for found in tokenizer.encode_batch_fast(lines, add_special_tokens=False) for i in found.ids], np.uint32)
+    data, start = ids.tobytes(), 0
+    for word, end in zip(plain, (4 * np.flatnonzero(ids == tokenizer.encode("\n").ids[0])).tolist()):
+        yield word, data[start:end]
+        start = end + 4
+
+
 def tokenize(texts: list[str | None], model: str) -> list[bytes]:
     """The ids of each text as 32-bit numbers. Every word is encoded once, however often it occurs."""
     tokenizer, known = loaded(model)
     found = [WORDS.findall(text or "") for text in texts]
-    new = list(set().union(*found).difference(known))
+    new = set().union(*found).difference(known)
     if len(known) + len(new) > KNOWN_WORDS:
         known.clear()
-        new = list(set().union(*found))
-    for i in range(0, len(new), 10_000):
-        some = new[i : i + 10_000]
-        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)))
+        new = set().union(*found)
+    stems = {}
+    for word in new:
+        stem = word.rstrip(SIGNS)
+        if len(stem) < len(word) and stem[-1:].isalnum():
+            stems[word] = stem, word[len(stem) :]
+    parts = new.difference(stems).union(*stems.values()).difference(known)
+    known.update(encode_words(list(parts), tokenizer))
+    known.update((word, known[stem] + known[signs]) for word, (stem, signs) in stems.items())
     return [b"".join(map(known.__getitem__, words)) for words in found]
 
 
@@ -193,7 +215,7 @@ def packed_segments(model: str, end_id: int):
 def write_token_files(docs: DataFrame, path: str, model: str, end_id: int) -> None:
     """Write the token ids of all texts to files below ``path``, which must not exist yet.
 
-    ``model`` is a tokenizer of the ``tokenizers`` library as JSON; ``end_id``
+    ``model`` is a byte-level tokenizer of the ``tokenizers`` library as JSON; ``end_id``
     follows each document. Documents stand in ascending order of ``doc_id`` from
     file to file, those without one first, and texts of one doc_id in a fixed
     order. A null or empty text has its end id alone. Spark commits the files, so
