@@ -22,6 +22,8 @@ from pmflow.sources.tables import read_table
 
 SILENT, GOOD, BAD = 0, 1, 2
 LABELLERS = 8
+#: Stands for the votes on a text without words; 0 means that all heuristics are silent.
+WORDLESS = -1
 PLACES = 1 << 12
 #: Letters look alike, as do digits; other characters stand for themselves.
 SHAPES = np.array([97 if b > 127 or chr(b).isalpha() else 48 if chr(b).isdigit() else b for b in range(256)], np.uint32)
@@ -63,7 +65,7 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 vote(capitals, (0, 0.5), (1.5, 1e9)),
                 vote(shouts, (0, 0.05), (0.15, 1e9)),
             ]
-            votes.append(np.where(n > 0, sum(v * 3**i for i, v in enumerate(each)), 0))
+            votes.append(np.where(n > 0, sum(v * 3**i for i, v in enumerate(each)), WORDLESS))
             seen = np.zeros((len(n) + 1, PLACES), np.uint8)
             if len(data) > 2:
                 shape = SHAPES[data]
@@ -98,12 +100,14 @@ def posteriors(counts: Mapping[int, int], steps: int = 100) -> dict[int, float]:
 
 
 def fit_scorer(bits: list[bytes], wanted: np.ndarray, steps: int = 300, decay: float = 1e-3) -> np.ndarray:
-    """Weights of a logistic regression on the features, the constant last."""
+    """Weights of a logistic regression on the features, the constant last. Without rows, all are zero."""
+    if not bits:
+        return np.zeros(PLACES + 1, np.float32)
     x = np.ones((len(bits), PLACES + 1), np.float32)
     x[:, :-1] = np.unpackbits(np.frombuffer(b"".join(bits), np.uint8).reshape(len(bits), -1), axis=1)
     weights, speed = np.zeros(PLACES + 1, np.float32), np.zeros(PLACES + 1, np.float32)
-    rate = 4 / max(float((x * x).sum(1).mean()), 1) if len(x) else 0
-    for _ in range(steps if len(x) else 0):
+    rate = 4 / max(float((x * x).sum(1).mean()), 1)
+    for _ in range(steps):
         error = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))) - wanted
         speed = 0.9 * speed - rate * (x.T @ error / len(x) + decay * weights)
         weights = weights + speed
@@ -114,13 +118,19 @@ def classify_quality(docs: DataFrame, sample: int = 4000, threshold: float = 0.5
     """``doc_id``, ``score`` (0 to 1, good texts near 1) and ``kept`` (``threshold`` or more) for each document.
 
     Votes are counted over all documents; the scorer learns from ``sample`` of
-    them, the same ones on every run. A null text or one without words scores 0.
+    them, the same ones on every run, and also judges texts on which all heuristics
+    are silent. A null text or one without words scores 0. If the heuristics are
+    silent on all texts, nothing is learned and those with words score 0.5.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     described = stored(texts.mapInArrow(describe, ROWS), "described")
     told = described.where("votes > 0")
-    good = posteriors({r.votes: r["count"] for r in told.groupBy("votes").count().collect()})  # 3**8 rows at most
-    rows = told.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect()
+    counts = {r.votes: r["count"] for r in told.groupBy("votes").count().collect()}  # 3**8 rows at most
+    good = posteriors(counts)
+    # About twice the sample is left to choose from, so that no task sends a sample of its own.
+    share = min(1.0, 2 * sample / max(sum(counts.values()), 1))
+    dice = F.xxhash64("doc_id")
+    rows = told.where(F.pmod(dice, F.lit(1 << 30)) <= int(share * (1 << 30))).orderBy(dice, "doc_id").limit(sample).collect()
     weights = fit_scorer([bytes(r.bits) for r in rows], np.array([good[r.votes] for r in rows], np.float32))
 
     @F.arrow_udf("double")
@@ -132,7 +142,7 @@ def classify_quality(docs: DataFrame, sample: int = 4000, threshold: float = 0.5
             out.append(1 / (1 + np.exp(-np.clip(x.astype(np.float32) @ weights[:-1] + weights[-1], -30, 30).astype(float))))
         return pa.array(np.concatenate(out))
 
-    scored = described.withColumn("score", F.when(F.col("votes") > 0, score("bits")).otherwise(0.0))
+    scored = described.withColumn("score", F.when(F.col("votes") != WORDLESS, score("bits")).otherwise(0.0))
     return scored.select("doc_id", "score", (F.col("score") >= threshold).alias("kept"))
 
 

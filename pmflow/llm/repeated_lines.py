@@ -22,6 +22,8 @@ from pmflow.llm.text import WHITE
 from pmflow.plans.common import stored
 from pmflow.sources.tables import read_table
 
+#: Texts that are rewritten at a time.
+ROWS = 256
 KEYS = "high long, low long, doc_id long, line int"
 MARKS = f"{KEYS}, first long, edge boolean, head boolean"
 
@@ -91,15 +93,18 @@ def keep_bitmap(dropped: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.BinaryType())
 def kept_lines(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
-    """The text without the lines that its bitmap drops; a null bitmap keeps all."""
-    out = []
-    for text, bitmap in zip(texts.to_pylist(), bitmaps.to_pylist()):
-        if bitmap is not None and text is not None:
-            lines = text.split(b"\n")
+    """The text without the lines that its bitmap drops; null where one of them is null."""
+    out = [pa.array([], pa.binary())]
+    for first in range(0, len(texts), ROWS):  # a few texts at a time, so that only those are held twice
+        part = []
+        for text, bitmap in zip(texts.slice(first, ROWS).to_pylist(), bitmaps.slice(first, ROWS).to_pylist()):
+            if bitmap is None or text is None:
+                part.append(None)
+                continue
             keep = np.unpackbits(np.frombuffer(zlib.decompress(bitmap), np.uint8))
-            text = b"\n".join(x for i, x in enumerate(lines) if i >= len(keep) or keep[i])
-        out.append(text)
-    return pa.array(out, pa.binary())
+            part.append(b"\n".join(x for i, x in enumerate(text.split(b"\n")) if i >= len(keep) or keep[i]))
+        out.append(pa.array(part, pa.binary()))
+    return pa.concat_arrays(out)
 
 
 def line_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
@@ -132,11 +137,13 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     bitmaps = line_bitmaps(docs, min_chars)
     text = F.coalesce("text", F.lit(""))
     out = docs.drop("n_lines", "n_dropped", "bitmap").join(bitmaps, "doc_id", "left")
+    cut = F.col("bitmap").isNotNull()  # only such texts are sent to Python
+    rewritten = kept_lines(F.when(cut, F.col("text").cast("binary")), "bitmap").cast("string")
     return out.withColumns(
         {
             "n_lines": (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long"),
             "n_dropped": F.coalesce("n_dropped", F.lit(0)),
-            "text": kept_lines(F.col("text").cast("binary"), "bitmap").cast("string"),
+            "text": F.when(cut, rewritten).otherwise(F.col("text")),
         }
     ).drop("bitmap")
 

@@ -21,6 +21,8 @@ ALLOW, BLOCK = "allow", "block"
 #: A rule fits its host with all subdomains where the path begins with the rule's.
 SITE_RULES = ((BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/"), (ALLOW, "org/fr/"))
 BAD = "=bad"  # no URL word has an equals sign
+#: Words in a URL that tell what its site is about: advertising, adult content, medicine without prescription, gambling.
+BAD_TOPICS = "ad ads adserver banner popup adult porn sex xxx escort pills pharma viagra casino poker betting slots".split()
 
 
 def host(url: Column) -> Column:
@@ -57,16 +59,23 @@ def mined_rules(labelled: DataFrame, support: int, confidence: float) -> DataFra
     ``support`` bad URLs at least have all the words, and ``confidence`` is the
     least part of bad ones among all URLs that do. Words that are a rule by
     themselves, or have too few bad URLs, are not combined with others: that would
-    add nothing.
+    add nothing. Words found in just the same bad URLs are mined as one item, so
+    that copies of a long URL give one rule and not one for each choice of words.
     """
     known = labelled.where("bad is not null").select(F.monotonically_increasing_id().alias("id"), "bad", url_words(F.col("url")).alias("words"))
     known = stored(known, "url-words").select("id", "bad", F.explode("words").alias("word"))
-    words = known.groupBy("word").agg(F.count("*").alias("freq"), F.count_if("bad").alias("n")).where(F.col("n") >= support)
-    words = stored(words.select("word", "freq", (F.col("n") / F.col("freq") >= confidence).alias("alone")), "words")
+    same = [F.bit_xor(F.when(F.col("bad"), F.xxhash64("id", F.lit(i)))).alias(f"urls{i}") for i in range(2)]  # stand for the set of bad URLs
+    words = known.groupBy("word").agg(F.count("*").alias("freq"), F.count_if("bad").alias("n"), *same).where(F.col("n") >= support)
+    words = stored(words.withColumn("alone", F.col("n") / F.col("freq") >= confidence), "words")
+    items = words.where("not alone").groupBy("urls0", "urls1").agg(F.min("word").alias("item"), F.collect_list("word").alias("words"))
+    items = stored(items.select("item", "words"), "url-items")
     baskets = (
-        known.join(words.where("not alone"), "word")
+        known.join(items.select("item", F.size("words").alias("size"), F.explode("words").alias("word")), "word")
+        .groupBy("id", "bad", "item", "size")
+        .count()
+        .where("count = size")
         .groupBy("id", "bad")
-        .agg(F.collect_list("word").alias("items"))
+        .agg(F.collect_list("item").alias("items"))
         .select(F.when(F.col("bad"), F.array_append("items", BAD)).otherwise(F.col("items")).alias("items"))
     )
     baskets = stored(baskets, "baskets")
@@ -76,14 +85,16 @@ def mined_rules(labelled: DataFrame, support: int, confidence: float) -> DataFra
         return alone
     # Half a URL less, so that rounding never asks for one more.
     model = FPGrowth(itemsCol="items", minSupport=(support - 0.5) / total, minConfidence=confidence).fit(baskets)
-    rules = model.associationRules.where(F.array_contains("consequent", BAD)).select(F.col("antecedent").alias("words"))
+    rules = model.associationRules.where(F.array_contains("consequent", BAD)).select(F.col("antecedent").alias("rule"))
     together = (
-        rules.select("words", F.explode("words").alias("word"))
+        rules.select("rule", F.explode("rule").alias("item"))
+        .join(items, "item")
+        .select("rule", F.explode("words").alias("word"))
         .join(words, "word")
-        .groupBy("words")
-        .agg(F.min_by("word", F.struct("freq", "word")).alias("word"))
+        .groupBy("rule")
+        .agg(F.collect_list("word").alias("words"), F.min_by("word", F.struct("freq", "word")).alias("word"))
     )
-    return alone.unionByName(together)
+    return alone.unionByName(together.drop("rule"))
 
 
 def judge_urls(
@@ -117,10 +128,12 @@ def judge_urls(
     return out.drop("_words", "_rule", "_mined")
 
 
+def names_bad_topic(url: Column) -> Column:
+    """Whether a word of the URL, or a part of one with hyphens, names a bad topic."""
+    return F.arrays_overlap(F.split(F.lower(F.coalesce(url, F.lit(""))), "[^a-z0-9]+"), F.array(*map(F.lit, BAD_TOPICS)))
+
+
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Every page's verdict; pages are labelled by the document of the same number, bad if poor or toxic."""
+    """Every page's verdict. Rules are mined from all pages, labelled by the topics their URLs name."""
     pages = read_table(spark, root, "pages").select("page_id", "url")
-    labels = read_table(spark, root, "labels").select(
-        F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")
-    )
-    return judge_urls(pages, pages.join(labels, "page_id")).select("page_id", "host", "path", "rule", "verdict")
+    return judge_urls(pages, pages.select("url", names_bad_topic(F.col("url")).alias("bad"))).select("page_id", "host", "path", "rule", "verdict")

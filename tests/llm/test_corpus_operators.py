@@ -179,6 +179,14 @@ def test_only_texts_that_fit_no_learned_language_go(spark):
     assert {r.doc_id for r in kept.collect()} == {*range(60), 100}
 
 
+def test_quality_without_rows_words_or_votes(docs, spark):
+    assert quality.classify_quality(docs.limit(0)).collect() == []
+    odd = spark.createDataFrame([(1, None), (2, " "), (3, "")], "doc_id long, text string")
+    assert [r.score for r in quality.classify_quality(odd).collect()] == [0, 0, 0]
+    none = quality.posteriors({})
+    assert none == {} and not quality.fit_scorer([], []).any()
+
+
 def test_quality_scores_every_row(docs):
     got = {r.doc_id: r for r in quality.classify_quality(docs).collect()}
     assert len(got) == len(TEXTS) and got[21].score == 0 and all(0 <= r.score <= 1 for r in got.values())
@@ -223,6 +231,22 @@ def test_a_bad_site_takes_the_same_evidence_among_few_and_many_urls(spark):
         assert got == {0: "block", 1: "allow", 2: "block"}
 
 
+def test_copies_of_a_long_bad_url_give_one_rule(spark):
+    long = "http://odd.org/" + "/".join(f"part{i}" for i in range(40))
+    parts = [f"http://odd.org/part{i}" for i in range(40)] * 3  # so that no word is a rule by itself
+    known = spark.createDataFrame([(long, True)] * 10 + [(u, False) for u in parts], "url string, bad boolean")
+    pages = spark.createDataFrame([(0, long + "/more"), (1, parts[0])], "page_id long, url string")
+    assert url_filter.mined_rules(known, 8, 0.8).count() == 1
+    assert {r.page_id: r.verdict for r in url_filter.judge_urls(pages, known, rules=[("allow", "none/")]).collect()} == {0: "block", 1: "allow"}
+
+
+def test_mined_rules_judge_pages_of_bad_topics(spark, tmp_path):
+    urls = [f"http://www.cheap-pills.com/en/{i}" for i in range(9)] + [f"http://www.fine.com/en/{i}" for i in range(9)] + [None, "", "https://one-casino.com"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: r.verdict for r in url_filter.page_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {i: "block" if i < 9 else "allow" for i in range(21)}
+
+
 def test_components_of_paths_stars_and_rings(spark):
     n = 40
     path = [(i, i + 1) for i in range(n)]
