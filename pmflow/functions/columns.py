@@ -138,9 +138,15 @@ def json_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def encode_wire_json(*fields: str) -> Column:
-    """One JSON object per row with the given fields in order, nulls written out."""
-    return F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"})
+def encode_wire_json(*fields: str, numbers: tuple[str, ...] = ("value", "lat", "lon")) -> Column:
+    """One JSON object per row with the given fields in order, nulls written out.
+
+    NaN and infinities in ``numbers``, the fields with fractions, are written as bare
+    words, which JSON readers take for numbers, and not as text.
+    """
+    text = F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"})
+    quoted = f'"({"|".join(numbers)})":"(NaN|-?Infinity)"'  # never inside a text, where quotes are escaped
+    return F.regexp_replace(text, quoted, '"$1":$2')
 
 
 def micros(c: str | Column) -> Column:

@@ -28,6 +28,7 @@ from pmflow.functions.columns import (
     parse_instant,
 )
 from pmflow.operators.ordered import running_sum
+from pmflow.operators.refine import is_one_object
 from pmflow.sources import pages as P
 
 SOURCE_TAG = "aqfeed"
@@ -288,12 +289,12 @@ def cap_sensors(sensor_pages: DataFrame, parameter_id: int = PM25, n: int = DEFA
     location's distinct sensors of one listing.
     """
     good = sensor_pages.where(F.col("status") == 200)
-    parsed = good.select(
+    parsed = good.where(is_one_object(F.col("body"))).select(
         "page_id",
         "location_id",
         "fetched_at",
         F.from_json("body", schemas.page_schema(schemas.SENSOR_ITEM)).alias("page"),
-    ).where(F.col("page.results").isNotNull())  # other text, HTML say, parses to a page of nulls
+    )  # a newer listing counts even if it has no results
     newest = parsed.groupBy("location_id").agg(F.max(_newest_first_key()).alias("k")).select(
         "location_id", F.col("k.page_id").alias("page_id")
     )
@@ -310,6 +311,21 @@ def cap_sensors(sensor_pages: DataFrame, parameter_id: int = PM25, n: int = DEFA
     return ranked.where(F.col("sensor_rank") <= n)
 
 
+def sensors_in_scope(
+    sensor_pages: DataFrame,
+    location_pages: DataFrame,
+    parameter_id: int = PM25,
+    country: str | None = None,
+    bbox: tuple[float, float, float, float] | None = None,
+    location_cap: int = DEFAULT_LOCATION_CAP,
+    sensor_cap: int = DEFAULT_SENSOR_CAP,
+) -> DataFrame:
+    """The sensors a backfill pulls: the capped ones of each location in scope, ``location_cap * sensor_cap`` at most."""
+    locations = scope_locations(location_pages, parameter_id, country, bbox, location_cap).select("location_id")
+    sensors = cap_sensors(sensor_pages, parameter_id, sensor_cap).join(locations, "location_id", "left_semi")
+    return sensors.select("sensor_id").distinct()
+
+
 def collect_backfill(
     measurement_pages: DataFrame,
     sensor_pages: DataFrame,
@@ -327,10 +343,9 @@ def collect_backfill(
     The sensor list holds at most ``location_cap * sensor_cap`` rows, so it is
     broadcast to the semi join.
     """
-    locations = scope_locations(location_pages, parameter_id, country, bbox, location_cap).select("location_id")
-    sensors = cap_sensors(sensor_pages, parameter_id, sensor_cap).join(locations, "location_id", "left_semi")
+    sensors = sensors_in_scope(sensor_pages, location_pages, parameter_id, country, bbox, location_cap, sensor_cap)
     records = normalize_backfill(measurement_pages, sensor_pages, location_pages, start, end)
-    return records.join(F.broadcast(sensors.select("sensor_id").distinct()), "sensor_id", "left_semi").select(
+    return records.join(F.broadcast(sensors), "sensor_id", "left_semi").select(
         *schemas.WIRE_FIELDS
     )
 

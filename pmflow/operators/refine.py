@@ -30,6 +30,10 @@ SENSOR_TIE_ORDER = ("value", "lat", "lon", "ts", "ingested_at", "source")
 REJECT_REASONS = ("missing_coordinates", "bad_time", "out_of_range", "superseded")
 
 
+#: Names and texts in single quotes are no JSON.
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
+
 def is_one_object(payload: Column) -> Column:
     """Whether a text is exactly one complete JSON object, never null.
 
@@ -38,9 +42,12 @@ def is_one_object(payload: Column) -> Column:
     array holds or make it unreadable.
     """
     wrapped = F.concat(F.lit("["), payload, F.lit(',{"end":"of array"}]'))
-    members = F.from_json(wrapped, "array<struct<end:string>>")
+    members = F.from_json(wrapped, "array<struct<end:string>>", STRICT)
     closed = (F.size(members) == 2) & (F.element_at(members, -1)["end"] == "of array")
-    return F.coalesce(payload.rlike(r"^\s*\{[\s\S]*\}\s*$") & closed, F.lit(False))
+    # Spark also reads these spellings of infinity, which are no JSON. Within texts they are fine.
+    outside = F.regexp_replace(payload, r'"(?:[^"\\]|\\.)*+"', '""')
+    signed = payload.rlike(r"[+-]INF|\+Infinity") & outside.rlike(r"[+-]INF|\+Infinity")
+    return F.coalesce(payload.rlike(r"^\s*\{[\s\S]*\}\s*$") & closed & ~signed, F.lit(False))
 
 
 def parse_messages(records: DataFrame, value_col: str = "msg_value") -> DataFrame:
@@ -54,7 +61,7 @@ def parse_messages(records: DataFrame, value_col: str = "msg_value") -> DataFram
     typed = {"double": json_number, "string": json_text}  # these would also read values of other types
     wanted = [(f.name, f.dataType.simpleString()) for f in schemas.WIRE_SCHEMA.fields]
     schema = ", ".join(f"{name} {'variant' if kind in typed else kind}" for name, kind in wanted)
-    parsed = F.when(is_one_object(payload), F.from_json(payload, schema, {"mode": "PERMISSIVE"}))
+    parsed = F.when(is_one_object(payload), F.from_json(payload, schema, STRICT))
     return records.select(parsed.alias("r")).select(
         *[typed.get(kind, lambda c: c)(F.col(f"r.{name}")).alias(name) for name, kind in wanted]
     )
@@ -80,14 +87,6 @@ def resolve_event_time(df: DataFrame) -> DataFrame:
     return df.withColumn("ts_ts", parse_instant("ts"))
 
 
-def require_complete(df: DataFrame, cols: Sequence[str] = ("lat", "lon", "ts_ts")) -> DataFrame:
-    """Drop rows with a null in any of ``cols``."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
 def only_parameter(df: DataFrame, parameter_id: int) -> DataFrame:
     """Keep one pollutant; rows with a null pollutant id fall out."""
     return df.where(F.col("parameter_id") == parameter_id)

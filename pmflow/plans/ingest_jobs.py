@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pmflow.functions import schemas
 from pmflow.functions.columns import PM25, encode_wire_json
 from pmflow.operators import exports as X
-from pmflow.operators import ingest, quality, refine, windows
+from pmflow.operators import backfill_plan, ingest, quality, refine, windows
 from pmflow.plans import common as C
 from pmflow.sources.storage import work_dir
 from pmflow.sources.tables import read_table
@@ -42,7 +42,8 @@ def message_parse_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_to_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """From raw topic records to the 30-day exceedance leaderboard."""
-    bronze = bronze_from_topic(topic_records(spark, root))
+    # Stored first: filters on parsed fields would otherwise parse every message again.
+    bronze = C.stored(bronze_from_topic(topic_records(spark, root)), "topic-bronze")
     gold = windows.gold_windows(refine.silver(bronze))
     stored = C.write_read_layer(gold, work_dir(spark, "topic-gold"), schemas.GOLD_FIELDS, ())
     base = X.dashboard_base(stored)
@@ -189,3 +190,23 @@ def country_daily_means(spark: SparkSession, root: str) -> DataFrame:
         F.avg("pm25_daily_avg").alias("pm25_mean"),
         F.sum("exceed_who_15").cast("bigint").alias("who_locations"),
     )
+
+
+def backfill_resume_plan(
+    spark: SparkSession,
+    root: str,
+    parameter_id: int = PM25,
+    country: str | None = None,
+    bbox: tuple[float, float, float, float] | None = None,
+    location_cap: int = ingest.DEFAULT_LOCATION_CAP,
+    sensor_cap: int = ingest.DEFAULT_SENSOR_CAP,
+) -> DataFrame:
+    """The measurement requests a backfill still has to make: failed ones, and sensors never asked for."""
+    sensor_pages, location_pages = _pages(spark, root, C.SENSOR_PAGES), _pages(spark, root, C.LOCATION_PAGES)
+    sensors = ingest.sensors_in_scope(sensor_pages, location_pages, parameter_id, country, bbox, location_cap, sensor_cap)
+    return backfill_plan.open_requests(_pages(spark, root, C.MEASUREMENT_PAGES), sensors)
+
+
+def backfill_duplicate_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Measurement pages fetched again, and how many of their items were new."""
+    return backfill_plan.repeated_answers(_pages(spark, root, C.MEASUREMENT_PAGES))

@@ -7,25 +7,28 @@ returned DataFrame is what a downstream job would see.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pmflow.functions import schemas
 from pmflow.functions.columns import utc_date
-from pmflow.operators import air_quality, quality, refine, windows
+from pmflow.operators import air_quality, ingest, positions, quality, refine, windows
 from pmflow.operators import exports as X
 from pmflow.operators import dashboard as D
+from pmflow.operators import percentiles as percentiles_of
 from pmflow.plans import common as C
 from pmflow.sources.storage import work_dir
-from pmflow.sources.tables import write_layer
+from pmflow.sources.tables import read_table, write_layer
 
 
-def silver_refine(spark: SparkSession, root: str, mode: str = "overwrite") -> DataFrame:
-    """Clean and deduplicate bronze into silver, stored by event date.
+def silver_refine(spark: SparkSession, root: str, mode: str = "overwrite", out: str | None = None) -> DataFrame:
+    """Clean and deduplicate bronze into silver, stored by event date at ``out`` (default: a new folder).
 
-    ``mode='append'`` adds to an existing silver layer instead of replacing it
+    ``mode='append'`` adds to the silver layer there instead of replacing it
     (rerunning an append duplicates rows, so the pipeline overwrites).
     """
-    out = work_dir(spark, "silver")
+    out = out or work_dir(spark, "silver")
     silver = C.silver_of(spark, root)
     write_layer(silver, out, mode, ("event_date",))
     return spark.read.schema(silver.schema).parquet(out).select(*schemas.BRONZE_FIELDS)
@@ -185,3 +188,22 @@ def exceedance_episodes(spark: SparkSession, root: str, threshold: str = "WHO")
 def sensor_bias(spark: SparkSession, root: str) -> DataFrame:
     """PM2.5 sensors against the others at their location."""
     return air_quality.sensor_bias(silver_sensor_keyed(spark, root))
+
+
+def readings_at_position(spark: SparkSession, root: str) -> DataFrame:
+    """Silver readings with their location's name, country and position as they were when measured."""
+    history = C.stored(ingest.location_history(read_table(spark, root, C.LOCATION_PAGES)), "location-history")
+    return positions.at_their_position(C.silver_of(spark, root), history)
+
+
+def neighbour_estimates(spark: SparkSession, root: str, radius_km: float = 200.0) -> DataFrame:
+    """PM2.5 at every location of the map, estimated from its neighbours' 24-hour medians."""
+    return positions.neighbour_estimates(C.stored(C.map_of(spark, root), "latest-map"), radius_km)
+
+
+def period_percentiles(
+    spark: SparkSession, root: str, first_date=None, last_date=None, percentiles: Sequence[int] = (50, 90, 98)
+) -> DataFrame:
+    """Percentiles of PM2.5 in a period, per location and for all, from daily summaries stored once."""
+    daily = C.write_read_layer(percentiles_of.daily_sketches(C.gold_of(spark, root)), work_dir(spark, "daily-sketches"), percentiles_of.DAILY_FIELDS)
+    return percentiles_of.period_percentiles(daily, first_date, last_date, percentiles)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from zlib import crc32
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +39,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one job run below the checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def fixed_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The same folder below the checkpoint folder for each run over one source in this session."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{crc32(source.encode()):08x}"
