@@ -22,7 +22,7 @@ from pmflow.sources.tables import read_table
 UNDETERMINED = "und"
 #: Presence vectors have this many places; sequences are hashed into them.
 PLACES = 1 << 15
-ROWS = 256
+ROWS = 128
 #: Letters in lower case (all bytes of non-ASCII letters count); anything else is a space.
 LETTERS = np.array([ord(chr(b).lower()) if chr(b).isascii() and chr(b).isalpha() else b if b > 127 else 32 for b in range(256)], np.uint32)
 
