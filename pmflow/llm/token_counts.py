@@ -15,7 +15,6 @@ from math import log
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from pmflow.sources.tables import read_table
 
@@ -27,6 +26,8 @@ KNOWN_WORDS = 400_000
 
 def unigram_scores(model_file: str) -> dict[str, float]:
     """Log probabilities of a vocabulary's pieces by Zipf's law: its files list pieces by falling frequency."""
+    from sentencepiece import SentencePieceProcessor  # here, as nothing else in the package needs it
+
     model = SentencePieceProcessor(model_file=model_file)
     ids = [i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
     ids.sort(key=lambda i: -model.get_score(i))

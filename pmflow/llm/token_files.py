@@ -25,18 +25,21 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pmflow.operators.ordered import running_sum
 from pmflow.plans.common import stored
 from pmflow.sources.storage import work_dir
 from pmflow.sources.tables import read_table
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: Bits of an id for each selector. A word has room for 60 bits.
 WIDTHS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
 ESCAPE = len(WIDTHS)
@@ -151,6 +154,8 @@ def segments(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
 @lru_cache(1)
 def loaded(model: str) -> tuple[Tokenizer, dict[str, bytes]]:
     """A worker's tokenizer, and the words it knows already."""
+    from tokenizers import Tokenizer  # here, as nothing else in the package needs it
+
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
     tokenizer = Tokenizer.from_str(model)
     tokenizer.encode_special_tokens = True  # a text can't forge a special token
