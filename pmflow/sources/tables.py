@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def table_path(root: str, name: str) -> str:
@@ -64,3 +67,19 @@ def write_layer(
             writer.parquet(path)
     else:
         writer.parquet(path)
+
+
+def read_dates(spark: SparkSession, path: str, schema: T.StructType, days: list[dt.date]) -> DataFrame:
+    """The rows a date-partitioned layer has for some dates; only those partitions are read."""
+    return spark.read.schema(schema).parquet(path).where(F.col("event_date").isin(days))
+
+
+def replace_dates(layer: DataFrame, path: str, days: list[dt.date]) -> None:
+    """Replace these dates of a stored layer with ``layer``; dates that it lacks are emptied if they are there."""
+    spark = layer.sparkSession
+    made = {r[0] for r in layer.select("event_date").distinct().collect()}
+    there = {r[0] for r in read_dates(spark, path, layer.schema, days).select("event_date").distinct().collect()}
+    write_layer(layer, path, "overwrite", ("event_date",), dynamic=True)
+    empty = layer.limit(0).drop("event_date")
+    for day in there - made:
+        empty.write.mode("overwrite").parquet(f"{path}/event_date={day.isoformat()}")
