@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pmflow.functions import schemas
 from pmflow.functions.columns import is_valid_reading, micros
-from pmflow.operators.refine import is_one_object, silver_kept_by_bronze_date
+from pmflow.operators.refine import STRICT, is_one_object, parse_messages, silver_kept_by_bronze_date
 
 MICROS_PER_HOUR = 3_600_000_000
 WINDOWS_PER_DAY = 96
@@ -114,3 +115,32 @@ def message_parse_errors(records: DataFrame) -> DataFrame:
     """
     checked = records.select("kafka_partition", "kafka_offset", "kafka_ts", F.col("msg_value").cast("string").alias("payload"))
     return checked.where(~is_one_object(F.col("payload")))
+
+
+REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true", "spark.sql.mapKeyDedupPolicy": "LAST_WIN"}
+
+
+def schema_drift(records: DataFrame) -> DataFrame:
+    """Per field and type of value: the messages that carry it, since when and until when, and the values bronze loses.
+
+    Fields are the top-level keys of payloads that are one JSON object, compared
+    exactly. ``lost`` counts values other than null that the parsed row lacks,
+    because the field is unknown or of another type. Of a repeated key the last
+    value counts, which takes the session settings ``REPEATED_KEYS`` while this runs.
+    """
+    fields = [f.name for f in schemas.WIRE_SCHEMA.fields]
+    objects = records.select(F.col("msg_value").cast("string").alias("payload"), "kafka_ts").where(is_one_object(F.col("payload")))
+    rows = parse_messages(objects, "payload", keep=("payload", "kafka_ts"))
+    kept = F.array_compact(F.array(*[F.when(F.col(f).isNotNull(), F.lit(f)) for f in fields]))
+    members = F.map_from_entries(F.map_entries(F.from_json("payload", "map<string,variant>", STRICT)))
+    found = rows.select("kafka_ts", kept.alias("kept"), F.explode(members).alias("field", "value"))
+    schema = F.schema_of_variant("value")
+    kind = F.when(schema.isNull() | (schema == "VOID"), "null").when(schema == "STRING", "string").when(schema == "BOOLEAN", "boolean")
+    kind = kind.when(schema.startswith("OBJECT"), "object").when(schema.startswith("ARRAY"), "array").otherwise("number")
+    typed = found.select("field", kind.alias("value_type"), "kafka_ts", F.array_contains("kept", F.col("field")).alias("reached"))
+    return typed.groupBy("field", "value_type").agg(
+        F.count("*").alias("records"),
+        F.min("kafka_ts").alias("first_seen"),
+        F.max("kafka_ts").alias("last_seen"),
+        F.count_if(~F.col("reached") & (F.col("value_type") != "null")).alias("lost"),
+    )

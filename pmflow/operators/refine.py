@@ -50,8 +50,8 @@ def is_one_object(payload: Column) -> Column:
     return F.coalesce(payload.rlike(r"^\s*\{[\s\S]*\}\s*$") & closed & ~signed, F.lit(False))
 
 
-def parse_messages(records: DataFrame, value_col: str = "msg_value") -> DataFrame:
-    """Topic records to the nine typed wire fields.
+def parse_messages(records: DataFrame, value_col: str = "msg_value", keep: Sequence[str] = ()) -> DataFrame:
+    """Topic records to the nine typed wire fields, after the columns of the record named in ``keep``.
 
     A payload that is not one JSON object gives an all-null row; a missing key
     or a field of the wrong JSON type is null while the others keep their values;
@@ -62,8 +62,9 @@ def parse_messages(records: DataFrame, value_col: str = "msg_value") -> DataFram
     wanted = [(f.name, f.dataType.simpleString()) for f in schemas.WIRE_SCHEMA.fields]
     schema = ", ".join(f"{name} {'variant' if kind in typed else kind}" for name, kind in wanted)
     parsed = F.when(is_one_object(payload), F.from_json(payload, schema, STRICT))
-    return records.select(parsed.alias("r")).select(
-        *[typed.get(kind, lambda c: c)(F.col(f"r.{name}")).alias(name) for name, kind in wanted]
+    return records.select(*keep, parsed.alias("r")).select(
+        *keep,
+        *[typed.get(kind, lambda c: c)(F.col(f"r.{name}")).alias(name) for name, kind in wanted],
     )
 
 

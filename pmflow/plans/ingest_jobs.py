@@ -40,6 +40,12 @@ def message_parse_errors(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(errors.schema).parquet(out)
 
 
+def payload_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields and types of value the messages carry, since when, and what the bronze layer loses of them."""
+    with C.settings(spark, quality.REPEATED_KEYS):
+        return C.stored(quality.schema_drift(topic_records(spark, root)), "schema-drift")
+
+
 def topic_to_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """From raw topic records to the 30-day exceedance leaderboard."""
     # Stored first: filters on parsed fields would otherwise parse every message again.

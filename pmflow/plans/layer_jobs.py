@@ -7,13 +7,15 @@ returned DataFrame is what a downstream job would see.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pmflow.functions import schemas
 from pmflow.functions.columns import utc_date
-from pmflow.operators import air_quality, ingest, positions, quality, refine, windows
+from pmflow.operators import air_quality, forecast, ingest, positions, quality, refine, regions, windows
 from pmflow.operators import exports as X
 from pmflow.operators import dashboard as D
 from pmflow.operators import percentiles as percentiles_of
@@ -207,3 +209,25 @@ def period_percentiles(
     """Percentiles of PM2.5 in a period, per location and for all, from daily summaries stored once."""
     daily = C.write_read_layer(percentiles_of.daily_sketches(C.gold_of(spark, root)), work_dir(spark, "daily-sketches"), percentiles_of.DAILY_FIELDS)
     return percentiles_of.period_percentiles(daily, first_date, last_date, percentiles)
+
+
+def regional_episodes(spark: SparkSession, root: str, threshold: str = "WHO", radius_km: float = 200.0) -> DataFrame:
+    """Days above the WHO limit, or for any other text the EPA limit, joined across neighbouring locations into events."""
+    over = C.daily_of(spark, root).where(F.col("exceed_who_15" if threshold == "WHO" else "exceed_epa_35") == 1)
+    return regions.regional_episodes(over, last_position(spark, root), radius_km)
+
+
+def next_day_forecast(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Hourly PM2.5 per location for the 24 hours from ``as_of``, a full UTC hour.
+
+    By default these are the last 24 hours of the data, so that the forecast can be judged.
+    """
+    base = C.base_of(spark, root)
+    levels = C.stored(forecast.hourly_levels(base), "hourly-levels")
+    if as_of is None:
+        # Windows without a location count for the newest hour too.
+        start = F.floor(F.unix_timestamp(X.newest(base)) / 3600) - 23
+    else:
+        start = F.floor(F.unix_timestamp(F.lit(str(as_of)).cast("timestamp")) / 3600)
+    hour = spark.range(1).select(start).first()[0]
+    return forecast.next_day_forecast(levels, hour or 0)
