@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pmflow.operators.groups import linked_groups
@@ -21,14 +21,18 @@ def regional_episodes(over: DataFrame, positions: DataFrame, radius_km: float =
     began at, ``first_location_id`` is the smallest.
 
     All locations of one patch of ground are within the radius of each other, so
-    what is linked is a patch's days, not every pair of locations.
+    what is linked is a patch's unbroken runs of days, not every pair of locations.
     """
     lat, lon = F.col("lat"), F.col("lon")
     usable = has_position(lat, lon)
     patch = F.when(usable, F.to_json(patch_of(lat, lon, radius_km))).otherwise(F.concat(F.lit("location "), "location_id"))
     places = over.select("location_id").distinct().join(positions.select("location_id", "lat", "lon"), "location_id", "left")
     places = stored(places.withColumn("patch", patch), "places")
-    days = stored(over.join(places.select("location_id", "patch"), "location_id"), "days-over")
+    days = over.join(places.select("location_id", "patch"), "location_id")
+    # Days of one run are as far apart as their places in the patch's list of days.
+    place = F.row_number().over(Window.partitionBy("patch").orderBy("date"))
+    runs = days.select("patch", "date").distinct().withColumn("run", F.struct("patch", F.date_sub("date", place).alias("offset")))
+    days = stored(days.join(runs, ["patch", "date"]), "days-over")
 
     mapped = places.where(usable)
     others = mapped.select(
@@ -37,19 +41,13 @@ def regional_episodes(over: DataFrame, positions: DataFrame, radius_km: float =
     near = mapped.withColumn("cell", F.explode(cells_around(lat, lon, radius_km))).join(others, "cell").where("patch <> patch_b")
     near = near.where(distance_km(lat, lon, F.col("lat_b"), F.col("lon_b")) <= radius_km).select("location_id", "other")
 
-    node = lambda p, d: F.struct(F.col(d).alias("date"), F.col(p).alias("patch"))
-    active = days.select("patch", "date").distinct()
-    following = active.select("patch", F.date_sub("date", 1).alias("date"), F.col("date").alias("next"))
-    onward = active.join(following, ["patch", "date"]).select(node("patch", "date").alias("a"), node("patch", "next").alias("b"))
-    # What a patch reaches on a day and the next; the days before follow from the other side.
-    reached = days.join(near, "location_id").select("patch", F.col("date").alias("from"), F.col("other").alias("location_id")).distinct()
-    reached = reached.withColumn("date", F.explode(F.array("from", F.date_add("from", 1))))
-    met = reached.join(days.select("location_id", "date", F.col("patch").alias("patch_b")), ["location_id", "date"])
-    across = met.select(node("patch", "from").alias("a"), node("patch_b", "date").alias("b"))
+    # What a run reaches on each of its days and the next; the days before follow from the other side.
+    reached = days.join(near, "location_id").select(F.col("run").alias("a"), "date", F.col("other").alias("location_id")).distinct()
+    reached = reached.withColumn("date", F.explode(F.array("date", F.date_add("date", 1))))
+    met = reached.join(days.select("location_id", "date", F.col("run").alias("b")), ["location_id", "date"])
 
-    groups = linked_groups(onward.union(across))
-    own = node("patch", "date")
-    rows = days.withColumn("node", own).join(groups, "node", "left").withColumn("episode", F.coalesce("group", "node"))
+    groups = linked_groups(met.select("a", "b")).withColumnRenamed("node", "run")
+    rows = days.join(groups, "run", "left").withColumn("episode", F.coalesce("group", "run"))
     first = F.min(F.struct("date", "location_id"))
     return (
         rows.groupBy("episode", "location_id")
