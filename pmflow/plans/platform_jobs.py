@@ -18,6 +18,7 @@ from pmflow.operators import exports as X
 from pmflow.operators import ingest, refine, windows
 from pmflow.plans import common as C
 from pmflow.plans import export_jobs, serving_jobs, stream_jobs
+from pmflow.plans.arrival_jobs import without_withdrawn
 from pmflow.sources import serving_store as store
 from pmflow.sources import topic_table
 from pmflow.sources.storage import fixed_dir, work_dir
@@ -32,14 +33,14 @@ def platform_rebuild(spark: SparkSession, root: str, out: str | None = None, as_
 
     Below ``out``: the layers ``bronze``, ``silver`` and ``gold``, the ``serving``
     table, its ``views`` and the ``exports``. Bronze goes on from its checkpoint, and
-    everything else is replaced. Views come before exports, and an error in
+    everything else is replaced, without the sensors that were withdrawn there. Views come before exports, and an error in
     either stops the run there. By default ``out`` is a folder that belongs to
     ``root`` for as long as the session lasts; on a cluster, name one.
     """
     C.prepare(spark)
     out = out or fixed_dir(spark, "platform", root)
     bronze = stream_jobs.ingest_topic_files(spark, stream_jobs.table_glob(root, C.TOPIC), f"{out}/bronze", f"{out}/bronze-checkpoint")
-    silver = C.write_read_layer(refine.silver(bronze), f"{out}/silver", schemas.BRONZE_FIELDS)
+    silver = C.write_read_layer(refine.silver(without_withdrawn(bronze, out)), f"{out}/silver", schemas.BRONZE_FIELDS)
     gold = C.write_read_layer(windows.gold_windows(silver), f"{out}/gold", schemas.GOLD_FIELDS)
     table = store.table_name(out)
     serving_jobs.load_serving_table(spark, gold, table, f"{out}/serving")
