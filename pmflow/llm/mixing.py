@@ -86,11 +86,15 @@ def mix_sources(
     times; the last document of a set of sources may be taken in part.
 
     Returns ``docs`` with ``taken`` (words, repeats counted) and ``source_size``
-    and ``target`` of the first source. The same seed and rows give the same
-    mix. Only one row per set of sources reaches the driver.
+    and ``target`` of the first source, which replace columns of these names. The
+    same seed and rows give the same mix. Only one row per set of sources reaches
+    the driver.
     """
     spark = docs.sparkSession
-    docs = docs.withColumn("sources", F.array_distinct("sources"))
+    made = ("source_size", "target", "taken")
+    # All columns travel as one, so that none can clash with those used on the way.
+    row = F.struct(*[c for c in docs.columns if c.lower() not in made]).alias("row")
+    docs = docs.withColumn("sources", F.array_distinct("sources")).select(row).select("row", "row.doc_id", "row.size", "row.sources")
     supply = {tuple(r.sources): r.n for r in docs.groupBy("sources").agg(F.sum("size").alias("n")).collect()}
     names = sorted({s for p in supply for s in p}, key=lambda s: (s is None, s or ""))
     sizes = {s: sum(n for p, n in supply.items() if s in p) for s in names}
@@ -125,7 +129,7 @@ def mix_sources(
     )
     outside = placed.where("not split").withColumn("extra", F.when(F.col("before") < F.col("rest"), F.col("size")).otherwise(0))
     taken = (F.col("whole") * F.col("size") + F.col("extra")).alias("taken")
-    return inside.unionByName(outside).select(*docs.columns, "source_size", "target", taken)
+    return inside.unionByName(outside).select("row.*", "source_size", "target", taken)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -156,6 +156,16 @@ def test_mix_meets_targets(docs):
     assert abs(sum(r.taken for r in rows) - rows[0].target) <= 1
 
 
+def test_mix_leaves_other_columns_alone(spark):
+    names = ["order", "range", "words", "set", "before", "rest", "whole", "split", "extra", "target", "row"]
+    rows = [(i, 10 + i % 3, ["a"] if i % 2 else ["b", None], *[f"{n}{i}" for n in names]) for i in range(40)]
+    docs = spark.createDataFrame(rows, ["doc_id", "size", "sources", *names])
+    mixed = {r.doc_id: r.asDict() for r in mixing.mix_sources(docs).collect()}
+    assert all(mixed[i][n] == f"{n}{i}" for i in range(40) for n in names if n != "target")
+    assert {i: r["taken"] for i, r in mixed.items()} == {r.doc_id: r.taken for r in mixing.mix_sources(docs.drop(*names)).collect()}
+    assert mixing.mix_sources(docs.limit(0)).isEmpty()
+
+
 def test_mix_keeps_rows_without_an_id_or_with_the_same_one(spark):
     rows = [(i, prose(50), "a") for i in (1, 1, 1, 2, None, None)]
     mixed = corpus_pipeline.mixed_to_targets(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()
