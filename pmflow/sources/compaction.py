@@ -77,22 +77,24 @@ def compact_bronze(spark: SparkSession, path: str, target_mb: float = 128) -> Da
     before = stored(files_by_date(spark, files), "files-before")
     streamed = {short_name(f).split("/")[0] for f in files[path]}
     settled = {r.event_date: r.target for r in merged_list(spark, path).groupBy("event_date").agg(F.max("target_mb").alias("target")).collect()}
-    due = []  # one entry per calendar day at most
+    due, files_due = [], 0  # one entry per calendar day at most
     for r in before.collect():
         wanted = max(1, -(-r.bytes // int(target_mb * (1 << 20))))
         folder = f"event_date={r.event_date or '__HIVE_DEFAULT_PARTITION__'}"
         if r.files > wanted and (folder in streamed or target_mb > settled.get(r.event_date, 0)):
-            due.append((r.event_date, folder, wanted))
+            due.append((r.event_date, folder, wanted, files_due))
+            files_due += wanted
     if due:
-        folders = {folder for _, folder, _ in due}
+        folders = {folder for _, folder, _, _ in due}
         old = {base: [f for f in paths if short_name(f).split("/")[0] in folders] for base, paths in files.items()}
         run = f"run-{uuid.uuid4().hex[:12]}"
-        parts = spark.createDataFrame([(d, n) for d, _, n in due], "due date, wanted long")
+        parts = spark.createDataFrame([(d, n, first) for d, _, n, first in due], "due date, wanted long, first long")
         rows = read_files(spark, old, *FILE).join(F.broadcast(parts), F.col("event_date").eqNullSafe(F.col("due")))
-        part = F.pmod(F.xxhash64("file_path", "row_index"), "wanted")
-        spread = rows.select(*schemas.BRONZE_FIELDS, part.alias("part")).repartition("event_date", "part").drop("part")
+        # One task for each new file, so that none has to read several large ones.
+        part = (F.col("first") + F.pmod(F.xxhash64("file_path", "row_index"), "wanted")).cast("int")
+        spread = rows.select(*schemas.BRONZE_FIELDS, part.alias("part")).repartitionById(files_due, "part").drop("part")
         spread.write.partitionBy("event_date").parquet(f"{path}-merged/{run}")
-        dates = {folder: d for d, folder, _ in due}
+        dates = {folder: d for d, folder, _, _ in due}
         names = [short_name(f) for paths in old.values() for f in paths]
         listed = [(run, dates[n.split("/")[0]], n, float(target_mb)) for n in names]
         spark.createDataFrame(listed, MERGED).coalesce(1).write.mode("append").parquet(f"{path}-merged/list")

@@ -54,3 +54,13 @@ def test_the_stream_goes_on_after_its_files_are_merged(spark, tmp_path, monkeypa
     again = compact()
     assert again[2][0] == 100 and again[2][1] > 1 == again[2][2] and again[1] == (73, 1, 1) and again[3] == (1, 1, 1)
     assert compact() == {day: (n, 1, 1) for day, (n, _, _) in again.items()}
+
+
+def test_no_task_writes_two_merged_files(spark, tmp_path):
+    bronze = f"{tmp_path}/bronze"
+    for first in (0, 40):  # two files a day
+        rows = spark.createDataFrame([reading(i, i % 20 + 1) for i in range(first, first + 40)], schemas.BRONZE_SCHEMA)
+        rows.coalesce(1).write.mode("append").partitionBy("event_date").parquet(bronze)
+    assert {(r.rows, r.files_before, r.files_after) for r in compaction.compact_bronze(spark, bronze).collect()} == {(4, 2, 1)}
+    tasks = [f.name.split("-")[1] for f in tmp_path.glob("bronze-merged/run-*/event_date=*/part-*")]
+    assert len(tasks) == len(set(tasks)) == 20
