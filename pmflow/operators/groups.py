@@ -15,7 +15,8 @@ def linked_groups(links: DataFrame) -> DataFrame:
     lowest in rank among its neighbours and itself. Whatever the shape of the
     graph, that removes a constant share of the nodes on average, so long chains
     take few passes too. Ranks are hashes, so reruns agree. Links count both ways;
-    those with a null end, or from a node to itself, are ignored.
+    those with a null end, or from a node to itself, are ignored. Joins merge both
+    sides, as nodes take far more room in memory than in files.
     """
     both = links.select("a", "b").union(links.select("b", "a")).where("a <> b")
     edges = stored(both.distinct(), "links")
@@ -26,9 +27,9 @@ def linked_groups(links: DataFrame) -> DataFrame:
         lowest: Column = F.least(F.min(rank("b")), rank("a"))["node"]
         merged = stored(edges.groupBy("a").agg(lowest.alias("into")), "merged-nodes")
         ends = [merged.select(F.col("a").alias(end), F.col("into").alias(f"new_{end}")) for end in "ab"]
-        moved = edges.join(ends[0], "a").join(ends[1], "b").where("new_a <> new_b")
+        moved = edges.join(ends[0].hint("merge"), "a").join(ends[1].hint("merge"), "b").where("new_a <> new_b")
         edges = stored(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct(), "links")
         into = merged.withColumnRenamed("a", "group")
-        groups = stored(groups.join(into, "group", "left").select("node", F.coalesce("into", "group").alias("group")), "groups")
+        groups = stored(groups.join(into.hint("merge"), "group", "left").select("node", F.coalesce("into", "group").alias("group")), "groups")
         turn += 1
     return groups

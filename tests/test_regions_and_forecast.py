@@ -66,6 +66,18 @@ def test_regional_episodes_equal_all_pairs(spark, radius):
     assert sorted(map(tuple, got.collect())) == sorted(want, key=lambda r: r[:2])
 
 
+def test_places_are_not_paired_where_their_patches_are_linked(spark, monkeypatch):
+    paired = {}
+    keep = lambda df, name: paired.setdefault(name, common.stored(df, name))
+    monkeypatch.setattr(regions, "stored", keep)
+    days = [dt.date(2026, 1, 5) + dt.timedelta(days=d) for d in range(3)]
+    over = spark.createDataFrame([(i, d, 20.0) for i in range(40) for d in days], "location_id long, date date, pm25_daily_avg double")
+    # Two patches of twenty locations each, all of them within the radius of each other.
+    where = spark.createDataFrame([(i, 10.2 + i / 1000, 10.2 + i % 2) for i in range(40)], "location_id long, lat double, lon double")
+    assert [tuple(r) for r in regions.regional_episodes(over, where).collect()] == [(days[0], 0, days[2], 40, 120, 20.0, 20.0)]
+    assert paired["leaders"].count() == 6 and paired["near-locations"].isEmpty()
+
+
 def test_forecast_covers_silent_places_and_ignores_the_future(spark):
     levels = [(1, h, 10.0 + (h % 24 == 5) * 30) for h in range(1000, 2000)] + [(2, 3, 7.0), (2, 4, 9.0), (3, 2000, 50.0)]
     make = lambda rows: spark.createDataFrame(rows, "location_id long, hour long, level double")
