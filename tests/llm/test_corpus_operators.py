@@ -79,6 +79,24 @@ def test_near_copies_equal_all_pairs(docs):
     assert got == {i: (len(s), least[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_take_long_texts_in_small_batches(spark, monkeypatch):
+    whole = near_copies.signatures(5)
+
+    def checked(k):
+        def sign(batches):
+            for batch in batches:
+                assert batch.nbytes < 8 << 20
+                yield from whole(iter([batch]))
+
+        return sign
+
+    monkeypatch.setattr(near_copies, "signatures", checked)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 40, 1, 1).selectExpr("id as doc_id", "concat(id div 2, repeat(' word', 100000)) as text")
+    assert {r.doc_id: r.component_id for r in near_copies.near_copies(docs).collect()} == {i: i - i % 2 for i in range(40)}
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 def test_near_copies_lose_no_link_in_a_group_of_edited_copies(spark):
     """Each copy has words replaced at random places, so that similarities lie on both sides of the limit."""
     pick, base, texts = random.Random(8), BASE[0].split() + BASE[1].split(), []
