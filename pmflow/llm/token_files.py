@@ -24,7 +24,9 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import attrgetter
 from pathlib import Path
+from string import punctuation
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -54,9 +56,13 @@ NO_ID = np.iinfo(np.int64).min
 #: White space as the tokenizers split it. A word takes the white space before it along, and then never depends on its neighbours.
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-#: Words that can be encoded in one go with line feeds between, and the signs that may end a word without changing the rest.
-PLAIN, SIGNS = re.compile(f" ?[^{SPACES}]+"), ".,;:!?"
-#: Words whose ids a worker keeps for its next texts. The store starts afresh when full.
+#: Letters up to the Cyrillic ones are the same in all versions of Unicode in use. A word of them is not split any further.
+LETTERS = re.compile(f" ?[{''.join(c for c in map(chr, range(0x530)) if c.isalpha())}]+")
+#: The signs of a byte-level vocabulary for the bytes that can't be seen; all others stand for themselves.
+SEEN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in SEEN)}
+SPACE, ID = chr(BYTE_SIGNS[ord(" ")]), attrgetter("id")
+#: Words whose ids a worker keeps for its next texts. Half of them, those not met for longest, go when the store is full.
 KNOWN_WORDS = 600_000
 
 
@@ -151,49 +157,57 @@ def segments(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         yield docs, ends, unpack(words.view("<u8"), offsets, escaped.view("<u8"), n_ids)
 
 
+class KnownWords(dict):
+    """The ids of words as 32-bit numbers. A new word is encoded when it is asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.tokenizer, self.model, self.older = tokenizer, tokenizer.model, {}
+        split, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        #: Whether a word of letters can go straight to the model, which takes half as long.
+        self.direct = isinstance(split, ByteLevel) and split.use_regex and not tokenizer.normalizer and all(t.special for t in added)
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encoded(word)
+        self[word] = ids
+        return ids
+
+    def encoded(self, word: str) -> bytes:
+        if self.direct and LETTERS.fullmatch(word):
+            signs = word.replace(" ", SPACE) if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
+            return array("I", map(ID, self.model.tokenize(signs))).tobytes()
+        if word[0] == "\n" and word[1:2].isalnum():
+            return self["\n"] + self[word[1:]]
+        stem = word.rstrip(punctuation)
+        if len(stem) < len(word) and stem[-1:].isalnum():  # the signs after a word don't change its ids
+            return self[stem] + self[word[len(stem) :]]
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def make_room(self) -> None:
+        if len(self) > KNOWN_WORDS // 2:
+            self.older = dict(self)
+            self.clear()
+
+
 @lru_cache(1)
-def loaded(model: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """A worker's tokenizer, and the words it knows already."""
+def known_words(model: str) -> KnownWords:
+    """The words that a worker knows already."""
     from tokenizers import Tokenizer  # here, as nothing else in the package needs it
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
     tokenizer = Tokenizer.from_str(model)
     tokenizer.encode_special_tokens = True  # a text can't forge a special token
-    return tokenizer, {}
-
-
-def encode_words(words: list[str], tokenizer: Tokenizer) -> Iterator[tuple[str, bytes]]:
-    """Words with their ids as 32-bit numbers. Most are encoded many at a time, which takes half as long."""
-    plain, other = [], []
-    for word in words:
-        (plain if PLAIN.fullmatch(word) else other).append(word)
-    for word, found in zip(other, tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-        yield word, array("I", found.ids).tobytes()
-    lines = ["\n".join([*plain[i : i + 64], ""]) for i in range(0, len(plain), 64)]
-    ids = np.array([i for found in tokenizer.encode_batch_fast(lines, add_special_tokens=False) for i in found.ids], np.uint32)
-    data, start = ids.tobytes(), 0
-    for word, end in zip(plain, (4 * np.flatnonzero(ids == tokenizer.encode("\n").ids[0])).tolist()):
-        yield word, data[start:end]
-        start = end + 4
+    return KnownWords(tokenizer)
 
 
 def tokenize(texts: list[str | None], model: str) -> list[bytes]:
-    """The ids of each text as 32-bit numbers. Every word is encoded once, however often it occurs."""
-    tokenizer, known = loaded(model)
-    found = [WORDS.findall(text or "") for text in texts]
-    new = set().union(*found).difference(known)
-    if len(known) + len(new) > KNOWN_WORDS:
-        known.clear()
-        new = set().union(*found)
-    stems = {}
-    for word in new:
-        stem = word.rstrip(SIGNS)
-        if len(stem) < len(word) and stem[-1:].isalnum():
-            stems[word] = stem, word[len(stem) :]
-    parts = new.difference(stems).union(*stems.values()).difference(known)
-    known.update(encode_words(list(parts), tokenizer))
-    known.update((word, known[stem] + known[signs]) for word, (stem, signs) in stems.items())
-    return [b"".join(map(known.__getitem__, words)) for words in found]
+    """The ids of each text as 32-bit numbers. Words met before aren't encoded again."""
+    known = known_words(model)
+    known.make_room()
+    return [b"".join(map(known.__getitem__, WORDS.findall(text or ""))) for text in texts]
 
 
 def packed_segments(model: str, end_id: int):

@@ -43,6 +43,18 @@ def test_words_have_the_ids_they_have_in_a_text(tokenizer):
     assert [np.frombuffer(x, np.uint32).tolist() for x in token_files.tokenize(texts, tokenizer.to_str())] == want
 
 
+def test_words_in_use_are_encoded_once_and_others_make_room(tokenizer, monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 40)
+    token_files.known_words.cache_clear()
+    known, encoded = token_files.known_words(tokenizer.to_str()), []
+    monkeypatch.setattr(known, "encoded", lambda word: encoded.append(word) or type(known).encoded(known, word))
+    for i in range(300):
+        token_files.tokenize([f"river {chr(97 + i % 26)}{chr(97 + i // 26)}x"], tokenizer.to_str())
+        assert len(known) + len(known.older) < 50
+    assert encoded.count("river") == 1
+    token_files.known_words.cache_clear()
+
+
 def test_files_hold_every_document_in_order(spark, tokenizer, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "KNOWN_WORDS", 40)
     pick = random.Random(6)
