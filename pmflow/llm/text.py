@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Texts are worked on in blocks of about this many bytes, and at least one text.
-BLOCK_BYTES = 1 << 20
+#: Texts are worked on in blocks of about this many bytes, and at least one text. The arrays for a block take about twenty times as much.
+BLOCK_BYTES = 1 << 18
 WHITE = b" \t\n\x0b\x0c\r"
 SOLID = ~np.isin(np.arange(256), list(WHITE))
 _ODD = 0x9E3779B97F4A7C15

@@ -3,7 +3,9 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +99,31 @@ def test_near_copies_take_long_texts_in_small_batches(spark, monkeypatch):
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
 
 
+def test_shingle_sets_need_little_memory_beside_the_texts():
+    texts = pa.array([" ".join([prose(10), str(i)] * 40) for i in range(2000)])
+    list(near_copies.shingle_sets(texts[:200], 5))  # tables that are kept for later calls aren't counted
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in near_copies.shingle_sets(texts, 5)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 12 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_near_copies_prepare_signatures_once(docs, monkeypatch, capsys):
+    plans, whole = [], near_copies.confirmed
+
+    def seen(pairs, firsts, *rest):
+        capsys.readouterr()
+        firsts.explain()
+        plans.append(capsys.readouterr().out)
+        return whole(pairs, firsts, *rest)
+
+    monkeypatch.setattr(near_copies, "confirmed", seen)
+    near_copies.near_copies(docs)
+    assert len(plans) == 2 and all("Scan parquet" in p and "Exchange" not in p for p in plans)
+
+
 def test_near_copies_lose_no_link_in_a_group_of_edited_copies(spark):
     """Each copy has words replaced at random places, so that similarities lie on both sides of the limit."""
     pick, base, texts = random.Random(8), BASE[0].split() + BASE[1].split(), []
