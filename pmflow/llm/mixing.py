@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -106,7 +107,10 @@ def mix_sources(
         for p, n in supply.items()
         if p
     ]
-    plan = spark.createDataFrame(rows, "sources array<string>, source_size long, target double, whole long, rest long")
+    kinds = [pa.list_(pa.string()), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
+    columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
+    # Rows in an Arrow table need no Python workers of their own.
+    plan = spark.createDataFrame(pa.table(columns, ["sources", "source_size", "target", "whole", "rest"]))
 
     key = F.to_json(F.struct("sources"), {"ignoreNullFields": "false"})  # one text for each set, null included
     plan = plan.select(key.alias("set"), "source_size", "target", "whole", "rest")

@@ -218,6 +218,18 @@ def test_mix_keeps_rows_without_an_id_or_with_the_same_one(spark):
     assert sum(r.taken for r in mixed) == mixed[0].target == 450
 
 
+def test_mix_hands_texts_to_one_python_worker_a_task(spark, docs, capsys):
+    capsys.readouterr()
+    corpus_pipeline.mixed_to_targets(spark, docs, "").explain()
+    tasks = re.split(r"Exchange|Union|Scan", capsys.readouterr().out)  # what stands between these runs in one task
+    assert sum("ArrowEvalPython" in x for x in tasks) >= 2
+    assert all(x.count("ArrowEvalPython") <= 1 for x in tasks)
+
+
+def test_mix_of_no_documents(spark, docs):
+    assert corpus_pipeline.mixed_to_targets(spark, docs.limit(0), "").collect() == []
+
+
 def test_languages_without_letters_or_labels(docs):
     got = {r.doc_id: r.lang_pred for r in language.predict_language(docs, docs).collect()}
     assert {got[20], got[21], got[25]} == {"und"} and got[0] == "en"
